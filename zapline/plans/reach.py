@@ -18,6 +18,7 @@ from ..operators.coview import shared_boxes
 from ..operators.topk import top_k, top_k_per_group
 from ..operators.viewing import tune_events
 from .base import channel_category_bridge, client_types, events_at, family_groups, known_tunes, tables
+from .sql import CLASSIFIED_LINES_CTE, INTERVALS_CTE, with_ctes
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.  With
 # 2^16 registers the estimate stays within 3 % of the exact count far beyond
@@ -25,6 +26,102 @@ from .base import channel_category_bridge, client_types, events_at, family_group
 APPROX_RSD = 0.004
 
 
+_SEGMENT = """segment AS (
+  SELECT try_cast(row_key AS BIGINT) AS number, arg_max(value, version) AS {q}
+  FROM subscriber_cells WHERE family = 'info' AND qualifier = '{q}' GROUP BY row_key
+)"""
+_REACH = """reach AS (
+  SELECT c.number, c.name, r.viewers FROM (
+    SELECT channel_number, count(DISTINCT box_id) AS viewers FROM tunes
+    WHERE channel_number IS NOT NULL GROUP BY channel_number) r
+  JOIN channel_info c ON r.channel_number = c.number
+)"""
+_CATEGORY_REACH = """category_reach AS (
+  SELECT b.category, count(DISTINCT t.box_id) AS viewers
+  FROM tunes t JOIN bridge b ON t.channel_number = b.number
+  GROUP BY b.category
+)"""
+AUDIENCE_PER_FAMILY_GROUP_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    _SEGMENT.format(q="family_group"),
+    body="""SELECT s.family_group, count(DISTINCT t.box_id) AS audience_quant
+FROM tunes t JOIN segment s ON t.box_id = s.number GROUP BY s.family_group""",
+)
+AUDIENCE_PER_CLIENT_TYPE_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    _SEGMENT.format(q="client_type"),
+    body="""SELECT s.client_type, count(DISTINCT t.box_id) AS audience_quant
+FROM tunes t JOIN segment s ON t.box_id = s.number GROUP BY s.client_type""",
+)
+CHANNEL_REACH_SQL = with_ctes(CLASSIFIED_LINES_CTE, _REACH, body="SELECT number, name, viewers FROM reach")
+TOP_CHANNELS_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    _REACH,
+    body="""SELECT row_number() OVER (ORDER BY viewers DESC, name ASC NULLS LAST, number)::INTEGER AS rank, name, viewers
+FROM reach ORDER BY viewers DESC, name ASC NULLS LAST, number LIMIT 10""",
+)
+CATEGORY_REACH_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE, INTERVALS_CTE, _CATEGORY_REACH, body="SELECT category, viewers FROM category_reach"
+)
+TOP_CATEGORIES_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    INTERVALS_CTE,
+    _CATEGORY_REACH,
+    body="""SELECT row_number() OVER (ORDER BY viewers DESC, category ASC NULLS LAST)::INTEGER AS rank, category AS cat, viewers
+FROM category_reach ORDER BY viewers DESC, category ASC NULLS LAST LIMIT 10""",
+)
+_DAILY = """daily AS (
+  SELECT t.channel_number AS number,
+    strftime(make_timestamp((t."timestamp" // 86400000) * 86400000000), '%Y-%m-%d') AS date,
+    count(DISTINCT t.box_id) AS viewers
+  FROM tunes t WHERE t.channel_number IN (SELECT number FROM channel_info)
+  GROUP BY 1, 2
+)"""
+DAILY_CHANNEL_REACH_SQL = with_ctes(CLASSIFIED_LINES_CTE, _DAILY, body="SELECT number, date, viewers FROM daily")
+TOP_CHANNELS_PER_DAY_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    _DAILY,
+    body="""SELECT date, rank, number, name, viewers FROM (
+  SELECT d.date, d.number, c.name, d.viewers,
+    row_number() OVER (PARTITION BY d.date ORDER BY d.viewers DESC, c.name ASC NULLS LAST, d.number)::INTEGER AS rank
+  FROM daily d JOIN channel_info c ON d.number = c.number)
+WHERE rank <= 10""",
+)
+DAILY_ACTIVE_BOXES_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    body="""SELECT strftime(make_timestamp(("timestamp" // 86400000) * 86400000000), '%Y-%m-%d') AS date,
+  count(DISTINCT box_id) AS boxes, count(*) AS tune_events
+FROM tunes GROUP BY 1""",
+)
+_FG_REACH = """fg_reach AS (
+  SELECT s.family_group, t.channel_number AS number, count(DISTINCT t.box_id) AS viewers
+  FROM tunes t JOIN segment s ON t.box_id = s.number
+  WHERE t.channel_number IN (SELECT number FROM channel_info)
+  GROUP BY 1, 2
+)"""
+REACH_BY_FAMILY_GROUP_AND_CHANNEL_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE, _SEGMENT.format(q="family_group"), _FG_REACH, body="SELECT * FROM fg_reach"
+)
+TOP_CHANNELS_PER_FAMILY_GROUP_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    _SEGMENT.format(q="family_group"),
+    _FG_REACH,
+    body="""SELECT family_group, rank, number, name, viewers FROM (
+  SELECT f.family_group, f.number, c.name, f.viewers,
+    row_number() OVER (PARTITION BY f.family_group ORDER BY f.viewers DESC, c.name ASC NULLS LAST, f.number)::INTEGER AS rank
+  FROM fg_reach f JOIN channel_info c ON f.number = c.number)
+WHERE rank <= 10""",
+)
+AUDIENCE_DUPLICATION_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    body="""SELECT a.number AS channel_a, b.number AS channel_b, count(DISTINCT a.box_id) AS shared
+FROM (SELECT DISTINCT box_id, channel_number AS number FROM tunes WHERE channel_number IN (SELECT number FROM channel_info)) a
+JOIN (SELECT DISTINCT box_id, channel_number AS number FROM tunes WHERE channel_number IN (SELECT number FROM channel_info)) b
+  ON a.box_id = b.box_id AND a.number < b.number
+GROUP BY 1, 2""",
+)
+
+
 def _channel_order():
     return [F.col("viewers").desc(), F.col("name").asc_nulls_last(), F.col("number").asc()]
 
