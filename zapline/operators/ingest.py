@@ -94,21 +94,19 @@ def classify_lines(log: DataFrame) -> DataFrame:
         .when(F.col("_channel").isNull(), F.lit("bad_channel"))
         .when(F.col("_power").isNull(), F.lit("bad_power"))
     )
-    row = F.struct(
+    parsed_fields = F.struct(
         F.col("_box_id").alias("box_id"),
         F.col("_power").alias("power"),
         F.col("_channel").alias("channel"),
         F.col("_timestamp").alias("timestamp"),
-        F.col("source_file"),
-        F.col("line_no"),
-        F.col("received_at"),
-        F.col("line"),
         reason.alias("reason"),
     )
     # A one-row generator is an optimizer barrier: without it a later filter on
     # ``reason`` is pushed below this projection with the parser inlined into
     # every test of the chain, and each line would be parsed twenty times.
-    return typed.select(F.inline(F.array(row)))
+    # The raw columns stay outside the generator so unused ones are pruned
+    # from the scan.
+    return typed.select("source_file", "line_no", "received_at", "line", F.inline(F.array(parsed_fields)))
 
 
 def accepted_events(log: DataFrame, dedupe: bool = True) -> DataFrame:

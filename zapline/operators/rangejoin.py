@@ -30,16 +30,20 @@ LONG_FACTOR = 64
 COARSE_FACTOR = 1024
 
 
-def valid_slots(slots: DataFrame) -> DataFrame:
-    """Slots with both bounds, a positive length and a channel."""
+def bounded_slots(slots: DataFrame) -> DataFrame:
+    """Slots with both bounds and a positive length."""
     return slots.where(
         F.col("start_timestamp").isNotNull()
         & F.col("end_timestamp").isNotNull()
         & (F.col("end_timestamp") > F.col("start_timestamp"))
-        & F.col("channel_number").isNotNull()
     )
 
 
+def valid_slots(slots: DataFrame) -> DataFrame:
+    """Slots that can match anything: both bounds, a positive length and a channel."""
+    return bounded_slots(slots).where(F.col("channel_number").isNotNull())
+
+
 def _buckets(lo: Column, hi: Column, width: int) -> Column:
     """Bucket numbers touched by the closed range [lo, hi]."""
     return F.sequence(floor_div(lo, width), floor_div(hi, width))

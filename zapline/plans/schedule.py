@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import US_PER_DAY, US_PER_MS, utc_date, utc_hour
-from ..operators.rangejoin import points_in_slots, spans_over_slots, valid_slots
+from ..operators.rangejoin import bounded_slots, points_in_slots, spans_over_slots
 from ..operators.topk import top_k, top_k_per_group
 from ..operators.viewing import channel_exits
 from .base import intervals_at, tables
@@ -199,14 +199,14 @@ def interval_slot_watches(intervals: DataFrame, slots: DataFrame) -> DataFrame:
 def slot_audience(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     """(row, channel_number, title, type, viewers) for every slot with valid bounds."""
     viewers = interval_slot_watches(intervals, slots).groupBy("row").agg(F.count_distinct("box_id").alias("viewers"))
-    good = valid_slots(slots).select("row", "channel_number", "title", "type")
+    good = bounded_slots(slots).select("row", "channel_number", "title", "type")
     joined = good.join(viewers, "row", "left")
     return joined.select("row", "channel_number", "title", "type", F.coalesce("viewers", F.lit(0)).alias("viewers"))
 
 
 def title_reach(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     """(title, airings, viewers): distinct boxes that watched any airing of a title."""
-    good = valid_slots(slots)
+    good = bounded_slots(slots)
     watches = interval_slot_watches(intervals, slots).join(good.select("row", "title"), "row")
     viewers = watches.groupBy("title").agg(F.count_distinct("box_id").alias("viewers"))
     airings = good.groupBy("title").agg(F.count(F.lit(1)).alias("airings"))
