@@ -21,12 +21,11 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_OUTER_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
 def trimmed(line: Column) -> Column:
     """The line without surrounding JSON white space (space, tab, CR, LF)."""
-    return F.regexp_replace(line, _OUTER_SPACE, "")
+    return F.trim(line, F.lit(" \t\r\n"))
 
 
 def parse_object(line: Column) -> Column:
