@@ -21,6 +21,12 @@ from ..sources.text_sink import write_tsv
 from . import duration, reach, schedule
 from .ingest import write_ingest
 
+WRITE_REPORT_TSV_SQL = """
+SELECT coalesce(c.name, '') || chr(9) || CAST(a.hits AS VARCHAR) AS line FROM (
+  SELECT channel_number, count(channel_number) AS hits FROM day_part_slots WHERE type = 'ads' GROUP BY channel_number) a
+JOIN channel_info c ON a.channel_number = c.number
+"""
+
 # Results folder of each report.
 RESULT_FOLDERS = {
     "ads_per_channel": "ads_per_channel",
