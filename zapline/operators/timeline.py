@@ -60,15 +60,18 @@ def box_sequence(
         F.lead(item).over(w).alias("_next"),
     )
 
-    # Slice edges: the first row has no predecessor in its slice, the last no successor.
+    # Slice edges: the first row has no predecessor in its slice, the last no
+    # successor.  One grouped pass over the edges -- already clustered and
+    # sorted by the slice window -- gives each slice's head, tail and size.
     edges = x.where(F.col("_prev").isNull() | F.col("_next").isNull())
-    heads = edges.where(F.col("_prev").isNull()).select("box_id", "_slice", item.alias("_head"))
-    tails = edges.where(F.col("_next").isNull()).select(
-        "box_id", "_slice", item.alias("_tail"), F.col("_pos").alias("_size")
+    ends = edges.groupBy("box_id", "_slice").agg(
+        F.max(F.when(F.col("_prev").isNull(), item)).alias("_head"),
+        F.max(F.when(F.col("_next").isNull(), item)).alias("_tail"),
+        F.max(F.when(F.col("_next").isNull(), F.col("_pos"))).alias("_size"),
     )
     by_slice = Window.partitionBy("box_id").orderBy("_slice")
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    link = heads.join(tails, ["box_id", "_slice"]).select(
+    link = ends.select(
         "box_id",
         "_slice",
         F.lag("_tail").over(by_slice).alias("_prev_tail"),
