@@ -20,10 +20,10 @@ from ..operators.viewing import tune_events
 from .base import channel_category_bridge, client_types, events_at, family_groups, known_tunes, tables
 from .sql import CLASSIFIED_LINES_CTE, INTERVALS_CTE, with_ctes
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.  With
-# 2^16 registers the estimate stays within 3 % of the exact count far beyond
+# Relative standard deviation asked of the HyperLogLog++ sketches (2^16
+# registers).  Reports promise estimates within 3 % of the exact count, about
 # six standard deviations.
-APPROX_RSD = 0.004
+APPROX_RSD = 0.005
 
 
 _SEGMENT = """segment AS (
