@@ -152,3 +152,11 @@ def test_load_subscribers(data):
     got = sorted(rows(load_subscribers(data["cells"])))
     assert got[0] == (1, "family", "basic", None)
     assert (3, None, "basic", None) in got
+
+
+def test_timelines_hold_every_event_in_order(data):
+    seq = sequences.box_sequence_of(data["events"])
+    got = {r.box_id: (r.n_events, [(e.timestamp, e.channel) for e in r.events]) for r in sequences.box_event_timelines(seq, chunk=2).collect()}
+    assert got[9] == (3, [(fx.T0 + 1000, "2"), (fx.T0 + 3000, "2"), (fx.T0 + 3500, "6")])
+    assert got[3][1] == [(fx.T0 + 86399000, "2"), (fx.T0 + 86402000, "4"), (fx.T0 + 86402000, "5"), (fx.T0 + 86403000, "")]
+    assert sum(n for n, _ in got.values()) == len(fx.EVENTS)

@@ -1,4 +1,4 @@
-"""Reference SQL shared by the reports' own DuckDB checks.
+"""DuckDB statements of what the reports return, used by their own checks.
 
 Each report module states what it computes as DuckDB SQL over the input
 tables registered as views (stb_log, channel_info, day_part_slots,
