@@ -113,3 +113,29 @@ def test_shared_boxes_matches_brute_force(spark, pairs):
         for a, b in itertools.combinations(sorted(chans), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     assert got == sorted((a, b, n) for (a, b), n in counts.items())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 200), st.sampled_from(["", "1", "2"])), min_size=1, max_size=25), st.sampled_from([7, 50, 10**9]))
+def test_sessions_match_brute_force(spark, events, slice_ms):
+    from zapline.plans.sequences import viewing_sessions
+
+    rows = [(b, "", ch, ts, "f", i, RECEIVED) for i, (b, ts, ch) in enumerate(events)]
+    df = spark.createDataFrame(
+        rows, "box_id long, power string, channel string, timestamp long, source_file string, line_no long, received_at timestamp"
+    )
+    got = sorted(tuple(r) for r in viewing_sessions(df, gap_ms=10, slice_ms=slice_ms).collect())
+    want = []
+    for box in sorted({e[0] for e in events}):
+        mine = sorted((ts, ch) for b, ts, ch in events if b == box)
+        groups, current = [], [mine[0]]
+        for prev, item in zip(mine, mine[1:]):
+            if item[0] - prev[0] > 10:
+                groups.append(current)
+                current = []
+            current.append(item)
+        groups.append(current)
+        for g in groups:
+            tunes = [c for _, c in g if c]
+            want.append((box, g[0][0], g[-1][0], len(g), len(tunes), len(set(tunes))))
+    assert got == sorted(want)
