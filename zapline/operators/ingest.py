@@ -10,10 +10,11 @@ applies, in this order:
     null_line, empty_line, malformed, missing_box_id, missing_timestamp,
     bad_box_id, bad_timestamp, bad_channel, bad_power
 
-Rows equal in (source_file, line_no) are copies of one landed line.
-Deduplication is left to the consumer: distinct counts do not need it, so
-reach reports skip that shuffle, and the box timeline removes copies inside
-its own exchange.
+Rows equal in (source_file, line_no) are copies of one landed line: whole-row
+repeats.  Deduplication is a ``distinct`` over the parsed row, which Spark
+combines in each map task before shuffling, so even a line repeated a vast
+number of times crosses the network once per task.  It is left to the
+consumer: distinct counts do not need it, so reach reports skip that shuffle.
 """
 
 from __future__ import annotations
@@ -112,13 +113,13 @@ def classify_lines(log: DataFrame) -> DataFrame:
 def accepted_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed events of the accepted lines; one per landed line when ``dedupe``."""
     events = classify_lines(log).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-    return events.dropDuplicates(LINE_KEY) if dedupe else events
+    return events.distinct() if dedupe else events
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
     """The quarantine: one row per distinct rejected line with its reason."""
     rejected = classify_lines(log).where(F.col("reason").isNotNull())
-    return rejected.select(*LINE_KEY, "line", "reason").dropDuplicates(LINE_KEY)
+    return rejected.select(*LINE_KEY, "line", "reason").distinct()
 
 
 def fail_on_rejected(classified: DataFrame) -> DataFrame:
@@ -160,4 +161,4 @@ def extract_fields(
         present = present & ~J.is_absent_or_null(J.json_type(F.col(f"_f_{name}")))
     outputs = [J.as_text(F.col(f"_f_{name}")).alias(name) for name in required]
     outputs += [F.coalesce(J.as_text(F.col(f"_f_{name}")), F.lit(default)).alias(name) for name, default in optional.items()]
-    return values.where(present).select(*LINE_KEY, *outputs).dropDuplicates(LINE_KEY)
+    return values.where(present).select(*LINE_KEY, *outputs).distinct()

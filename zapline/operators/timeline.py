@@ -13,9 +13,7 @@ supplies the neighbour across the boundary and the count of events in earlier
 slices.  The result is exact for any slice width: slices only bound how much
 of one box a single task sorts.
 
-Copies of a landed line share all order keys, so they sit next to each other
-inside the slice window and are dropped there, inside the same exchange,
-instead of by a separate shuffle on the line key.
+Copies of a landed line are removed first with a map-side ``distinct``.
 """
 
 from __future__ import annotations
@@ -49,9 +47,10 @@ def box_sequence(
     """
     payload = list(payload)
     w = _slice_window()
-    sliced = events.withColumn("_slice", floor_div(F.col("timestamp"), slice_ms))
-    is_copy = (F.lag("source_file").over(w) == F.col("source_file")) & (F.lag("line_no").over(w) == F.col("line_no"))
-    unique = sliced.withColumn("_copy", F.coalesce(is_copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
+    # Copies of a landed line are whole-row repeats: ``distinct`` collapses them
+    # in each map task before any shuffle, so even a line repeated a vast number
+    # of times reaches the slice window once per task.
+    unique = events.distinct().withColumn("_slice", floor_div(F.col("timestamp"), slice_ms))
     item = F.struct(*[F.col(c) for c in payload])
     x = unique.select(
         "*",
