@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import utc_date
+from ..functions.timefmt import utc_date, utc_hour
 from ..operators.coview import shared_boxes
 from ..operators.topk import top_k, top_k_per_group
 from ..operators.viewing import tune_events
@@ -93,6 +93,13 @@ DAILY_ACTIVE_BOXES_SQL = with_ctes(
   count(DISTINCT box_id) AS boxes, count(*) AS tune_events
 FROM tunes GROUP BY 1""",
 )
+CHANNEL_REACH_BY_HOUR_OF_DAY_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    body="""SELECT channel_number AS number, ((("timestamp" % 86400000) + 86400000) % 86400000 // 3600000)::INTEGER AS hour,
+  count(DISTINCT box_id) AS viewers, count(*) AS tune_events
+FROM tunes WHERE channel_number IN (SELECT number FROM channel_info)
+GROUP BY 1, 2""",
+)
 _FG_REACH = """fg_reach AS (
   SELECT s.family_group, t.channel_number AS number, count(DISTINCT t.box_id) AS viewers
   FROM tunes t JOIN segment s ON t.box_id = s.number
@@ -187,6 +194,19 @@ def top_channels_per_day(events: DataFrame, channels: DataFrame, k: int = 10) ->
     return ranked.select("date", "rank", "number", "name", "viewers")
 
 
+def channel_reach_by_hour_of_day(events: DataFrame, channels: DataFrame) -> DataFrame:
+    """(number, hour, viewers, tune_events): daypart reach of each known channel.
+
+    hour is the UTC hour of day (0 to 23) of the tune event; viewers counts the
+    distinct boxes that tuned the channel in that hour on any day, and
+    tune_events the tune events, one per landed line.
+    """
+    tunes = known_tunes(events, channels).select("number", "box_id", utc_hour(F.col("timestamp")).alias("hour"))
+    return tunes.groupBy("number", "hour").agg(
+        F.count_distinct("box_id").alias("viewers"), F.count(F.lit(1)).alias("tune_events")
+    )
+
+
 def daily_active_boxes(events: DataFrame) -> DataFrame:
     """(date, boxes, tune_events) per UTC day; events are one per landed line."""
     tunes = tune_events(events).withColumn("date", utc_date(F.col("timestamp")))
@@ -277,6 +297,10 @@ def run_daily_active_boxes(spark: SparkSession, folder: str) -> DataFrame:
     return daily_active_boxes(events_at(spark, folder, dedupe=True))
 
 
+def run_channel_reach_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_reach_by_hour_of_day(events_at(spark, folder, dedupe=True), tables(spark, folder).channels())
+
+
 def run_reach_by_family_group_and_channel(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return reach_by_family_group_and_channel(events_at(spark, folder, dedupe=False), t.channels(), t.cells())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import US_PER_DAY, US_PER_MS, utc_date, utc_hour
-from ..operators.rangejoin import bounded_slots, points_in_slots, spans_over_slots
+from ..operators.rangejoin import bounded_slots, points_in_slots, spans_over_slots, valid_slots
 from ..operators.topk import top_k, top_k_per_group
 from ..operators.viewing import channel_exits
 from .base import intervals_at, tables
@@ -106,6 +106,31 @@ TITLE_REACH_SQL = with_ctes(
   LEFT JOIN (SELECT v.title, count(DISTINCT w.box_id) AS viewers FROM watches w JOIN valid v ON v.row = w.row GROUP BY v.title) b
   ON a.title IS NOT DISTINCT FROM b.title""",
 )
+AD_BREAK_RETENTION_SQL = with_ctes(
+    CLASSIFIED_LINES_CTE,
+    INTERVALS_CTE,
+    """ads AS (
+  SELECT * FROM day_part_slots
+  WHERE type = 'ads' AND start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL
+    AND end_timestamp > start_timestamp AND channel_number IS NOT NULL
+),
+at_start AS (
+  SELECT DISTINCT a.row, i.box_id FROM ads a JOIN intervals i ON i.channel_number = a.channel_number
+    AND i.start_ms * 1000 <= a.start_timestamp AND a.start_timestamp < (i.start_ms + i.duration_ms) * 1000
+),
+at_end AS (
+  SELECT DISTINCT a.row, i.box_id FROM ads a JOIN intervals i ON i.channel_number = a.channel_number
+    AND i.start_ms * 1000 <= a.end_timestamp - 1 AND a.end_timestamp - 1 < (i.start_ms + i.duration_ms) * 1000
+),
+per_slot AS (
+  SELECT s.row, count(*) AS at_start, count(e.box_id) AS kept
+  FROM at_start s LEFT JOIN at_end e ON s.row = e.row AND s.box_id = e.box_id GROUP BY s.row
+)""",
+    body="""SELECT a.title, count(*) AS airings, coalesce(sum(p.at_start), 0)::BIGINT AS tuned_at_start,
+  coalesce(sum(p.kept), 0)::BIGINT AS still_tuned,
+  CASE WHEN coalesce(sum(p.at_start), 0) > 0 THEN sum(p.kept) / sum(p.at_start) END AS retention
+FROM ads a LEFT JOIN per_slot p ON a.row = p.row GROUP BY a.title""",
+)
 AD_LOAD_PER_CHANNEL_DAY_SQL = """
 SELECT channel_number AS number,
   strftime(make_timestamp((start_timestamp // 86400000000) * 86400000000), '%Y-%m-%d') AS date,
@@ -214,6 +239,51 @@ def title_reach(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     return joined.select(airings["title"], "airings", F.coalesce(viewers["viewers"], F.lit(0)).alias("viewers"))
 
 
+def tuned_at(intervals: DataFrame, instants: DataFrame) -> DataFrame:
+    """(row, box_id) for boxes tuned to the instant's channel at ``at_us``.
+
+    A box is tuned at t when one of its intervals on that channel has
+    start <= t < end; that is an overlap with the one-microsecond span [t, t+1).
+    """
+    points = instants.select(
+        "row",
+        "channel_number",
+        F.col("at_us").alias("start_timestamp"),
+        (F.col("at_us") + 1).alias("end_timestamp"),
+    )
+    spans = intervals.where(F.col("channel_number").isNotNull()).select(
+        "box_id",
+        F.col("channel_number").alias("_ch"),
+        F.try_multiply(F.col("start_ms"), F.lit(US_PER_MS)).alias("_s"),
+        F.try_multiply(F.try_add(F.col("start_ms"), F.col("duration_ms")), F.lit(US_PER_MS)).alias("_e"),
+    )
+    return spans_over_slots(spans, points, "_s", "_e", "_ch").select("row", "box_id").distinct()
+
+
+def ad_break_retention(intervals: DataFrame, slots: DataFrame) -> DataFrame:
+    """(title, airings, tuned_at_start, still_tuned, retention) per ad title.
+
+    For every ad slot with valid bounds: the boxes tuned to its channel at its
+    first microsecond, and how many of them are still tuned at its last
+    microsecond.  Counts are summed over the title's airings; retention is
+    still_tuned / tuned_at_start (NULL when nobody was tuned in).
+    """
+    ads = valid_slots(ad_slots(slots))
+    starts = tuned_at(intervals, ads.select("row", "channel_number", F.col("start_timestamp").alias("at_us")))
+    ends = tuned_at(intervals, ads.select("row", "channel_number", (F.col("end_timestamp") - 1).alias("at_us")))
+    per_slot = starts.join(ends.withColumn("_kept", F.lit(1)), ["row", "box_id"], "left").groupBy("row").agg(
+        F.count(F.lit(1)).alias("at_start"), F.count("_kept").alias("kept")
+    )
+    joined = ads.select("row", "title").join(per_slot, "row", "left")
+    per_title = joined.groupBy("title").agg(
+        F.count(F.lit(1)).alias("airings"),
+        F.coalesce(F.sum("at_start"), F.lit(0)).cast("bigint").alias("tuned_at_start"),
+        F.coalesce(F.sum("kept"), F.lit(0)).cast("bigint").alias("still_tuned"),
+    )
+    ratio = F.when(F.col("tuned_at_start") > 0, F.col("still_tuned") / F.col("tuned_at_start"))
+    return per_title.withColumn("retention", ratio)
+
+
 def ad_load_per_channel_day(slots: DataFrame, channels: DataFrame) -> DataFrame:
     ads = ad_slots(slots).where(F.col("start_timestamp").isNotNull())
     known = ads.join(channels.select("number"), ads["channel_number"] == channels["number"], "left_semi")
@@ -296,6 +366,10 @@ def run_title_reach(spark: SparkSession, folder: str) -> DataFrame:
     return title_reach(intervals_at(spark, folder), tables(spark, folder).slots())
 
 
+def run_ad_break_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ad_break_retention(intervals_at(spark, folder), tables(spark, folder).slots())
+
+
 def run_ad_load_per_channel_day(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return ad_load_per_channel_day(t.slots(), t.channels())
