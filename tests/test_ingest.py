@@ -123,3 +123,23 @@ def test_tsv_sink_refuses_existing_folder(spark, tmp_path):
     assert lines == ["\t2", "a b\t1"]
     with pytest.raises(AnalysisException):
         write_tsv(df, target)
+
+
+def test_write_ingest_splits_events_and_quarantine(spark, tmp_path):
+    from zapline.plans.ingest import write_ingest
+
+    log = make_log(spark, [c[0] for c in CASES], copies=2)
+    events, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    write_ingest(log, events, quarantine)
+    accepted = sum(1 for _, want in CASES if not isinstance(want, str))
+    assert spark.read.parquet(events).count() == accepted
+    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
+    assert reasons == sorted(want for _, want in CASES if isinstance(want, str))
+    with pytest.raises(AnalysisException):
+        write_ingest(log, events, str(tmp_path / "other"))
+
+
+def test_extract_fields_with_other_names(spark):
+    log = make_log(spark, ['{"box_id":1,"fw":"2.1","rssi":-80,"timestamp":5}', '{"box_id":2,"timestamp":6}'])
+    got = {r.line_no: (r.box_id, r.fw, r.rssi) for r in extract_fields(log, ("box_id", "timestamp"), {"fw": "?", "rssi": "0"}).collect()}
+    assert got == {1: ("1", "2.1", "-80"), 2: ("2", "?", "0")}
