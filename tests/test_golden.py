@@ -160,3 +160,34 @@ def test_timelines_hold_every_event_in_order(data):
     assert got[9] == (3, [(fx.T0 + 1000, "2"), (fx.T0 + 3000, "2"), (fx.T0 + 3500, "6")])
     assert got[3][1] == [(fx.T0 + 86399000, "2"), (fx.T0 + 86402000, "4"), (fx.T0 + 86402000, "5"), (fx.T0 + 86403000, "")]
     assert sum(n for n, _ in got.values()) == len(fx.EVENTS)
+
+
+def test_schedule_anomalies_on_made_up_slots(spark, data):
+    from zapline.sources.tables import SLOT_SCHEMA
+
+    rows = [
+        (1, 10, 20, 1, "A", "show", None, None),
+        (2, 10, 20, 1, "A", "show", None, None),
+        (3, None, 20, 1, None, None, None, None),
+        (4, None, 20, 1, None, None, None, None),
+        (5, 30, 30, 99, "B", "Ads", None, None),
+        (6, 40, 50, None, "C", "ads", None, None),
+    ]
+    got = [tuple(r) for r in schedule.schedule_anomalies(spark.createDataFrame(rows, SLOT_SCHEMA), data["channels"]).collect()]
+    assert sorted(got, key=str) == sorted(
+        [
+            (2, 1, "repeated"),
+            (3, 1, "missing_bounds"),
+            (3, 1, "missing_title"),
+            (3, 1, "missing_type"),
+            (4, 1, "missing_bounds"),
+            (4, 1, "missing_title"),
+            (4, 1, "missing_type"),
+            (4, 1, "repeated"),
+            (5, 99, "non_positive"),
+            (5, 99, "unknown_channel"),
+            (5, 99, "odd_type"),
+            (6, None, "unknown_channel"),
+        ],
+        key=str,
+    )
