@@ -46,7 +46,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: bytes) -> np.ndarray:
     """64-bit hashes of the words between ASCII white space, A-Z in lower case."""
-    words = data.lower().split()
+    return hash_words(data.lower().split())
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
@@ -62,12 +65,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def sample_by_key(df: DataFrame, key: str, id_column: str, rows: int) -> DataFrame:
-    """About ``rows`` rows for each value of ``key``, the same ones on every run."""
-    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_count"))
-    # Hash-based uniform number in [0, 1), so a row's choice does not depend on partitions.
+    """About ``rows`` rows for each value of ``key``, the same ones on every run.
+
+    For keys with few values, such as labels: their counts pass through the
+    Spark driver, so that no text is shuffled to choose the sample.
+    """
+    counts = df.groupBy(key).count().where(F.col(key).isNotNull()).collect()
+    if not counts:
+        return df.limit(0)
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], rows / r[1])])[F.col(key)]
+    # A uniform number in [0, 1) from the id, so a row's choice does not depend on partitions.
     unit = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (
-        df.join(counts, F.col(key) == F.col("_key"))
-        .where(unit * F.col("_count") < F.lit(float(rows)))
-        .drop("_key", "_count")
-    )
+    return df.where(unit < share)

@@ -200,8 +200,11 @@ def similar_documents(
     met = signed.groupBy("sign").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).where("block < last")
     members = signed.join(met.select("sign", "block"), "sign").select("block", "set_id").distinct()
     sized = members.join(sets.select("set_id", "size"), "set_id")
-    chunks = sized.groupBy("block").agg(F.ceil(F.sum("size") / CHUNK_NGRAMS).cast("int").alias("chunks"))
-    placed = sized.join(chunks, "block").select("block", "set_id", "chunks")
+    # Few blocks are large, so this table stays small and its join need not shuffle by block.
+    large = stored(
+        sized.groupBy("block").agg(F.ceil(F.sum("size") / CHUNK_NGRAMS).cast("int").alias("chunks")).where("chunks > 1"), "large"
+    )
+    placed = sized.join(large, "block", "left").select("block", "set_id", F.coalesce("chunks", F.lit(1)).alias("chunks"))
     # The block's first set goes to every chunk; the others to one each.
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     chunk = F.when(F.col("set_id") == F.col("block"), every).otherwise(
