@@ -35,7 +35,7 @@ def template_words(text: Column, keep_values: bool = False) -> Column:
     ``keep_values`` each placeholder is followed by the value it stands for.
     """
     value = "$1" if keep_values else ""
-    text = F.regexp_replace(text, r"(?<=[\p{L},;] )(\p{Lu}\p{L}*)", NAME + value)
+    text = F.regexp_replace(text, r"(?<=[\p{L},;]\s)(\p{Lu}\p{L}*)", NAME + value)
     text = F.regexp_replace(text, rf"(?<=\p{{N}}) ?({UNITS})(?![\p{{L}}\p{{N}}])", " " + UNIT + value)
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)", NUMBER + value)
     text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}.,]+|[.,](?!\p{{N}})", " ")

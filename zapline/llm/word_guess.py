@@ -155,7 +155,8 @@ def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners
     cuts = map_columns(texts, "doc_id long, windows binary", cut)
     trained = cuts.repartition(learners, "doc_id").sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary, steps long")
     total, steps = np.zeros(Guesser().flat().size), 0
-    for row in trained.toLocalIterator():
+    # One row of fixed size for each learner.
+    for row in trained.collect():
         total += np.frombuffer(row.weights, np.float32) * float(row.steps)
         steps += row.steps
     return Guesser().load(total / steps) if steps else Guesser()
