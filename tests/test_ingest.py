@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from zapline.operators.ingest import accepted_events, classify_lines, extract_fields, rejected_lines
+from zapline.operators.viewing import viewing_intervals
 from zapline.plans.ingest import event_iso_times, ingest_box_log
+from zapline.plans.reach import daily_active_boxes
+from zapline.plans.sequences import viewing_sessions
 from zapline.sources.tables import STB_LOG_SCHEMA
 from zapline.sources.text_sink import write_tsv
 
@@ -143,3 +146,31 @@ def test_extract_fields_with_other_names(spark):
     log = make_log(spark, ['{"box_id":1,"fw":"2.1","rssi":-80,"timestamp":5}', '{"box_id":2,"timestamp":6}'])
     got = {r.line_no: (r.box_id, r.fw, r.rssi) for r in extract_fields(log, ("box_id", "timestamp"), {"fw": "?", "rssi": "0"}).collect()}
     assert got == {1: ("1", "2.1", "-80"), 2: ("2", "?", "0")}
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"box_id":1,"timestamp":2} {"box_id":3,"timestamp":4}',
+        '{"box_id":1,"timestamp":2}{"box_id":3,"timestamp":4}',
+        '{"box_id":1,"timestamp":2},{"box_id":3,"timestamp":4}',
+        '{"box_id":1,"timestamp":2}],[{"box_id":3,"timestamp":4}',
+        "{'box_id':1,'timestamp':2}",
+        '{"box_id":1,"timestamp":2,"rssi":NaN}',
+    ],
+)
+def test_lines_that_are_not_one_object_are_malformed(spark, line):
+    log = spark.createDataFrame([("f", 1, None, line)], STB_LOG_SCHEMA)
+    assert [r.reason for r in rejected_lines(log).collect()] == ["malformed"]
+
+
+def test_any_bigint_timestamp_passes_through_dated_reports(spark):
+    times = [-(2**63), 2**63 - 1, 9 * 10**18, 1_709_510_400_000_000_000, -1, 0, 1_709_510_400_000]
+    rows = [("f", i, None, f'{{"box_id":1,"timestamp":{t},"channel":5}}') for i, t in enumerate(times)]
+    events = accepted_events(spark.createDataFrame(rows, STB_LOG_SCHEMA))
+    dates = {r.timestamp: r.date for r in event_iso_times(events).collect()}
+    assert dates[-(2**63)] == "0001-01-01" and dates[2**63 - 1] == "9999-12-31"
+    assert dates[-1] == "1969-12-31" and dates[1_709_510_400_000] == "2024-03-04"
+    assert viewing_intervals(events).count() == 6
+    assert sum(r.events for r in viewing_sessions(events).collect()) == 7
+    assert sum(r.tune_events for r in daily_active_boxes(events).collect()) == 7

@@ -54,6 +54,16 @@ def test_forecast_extends_a_linear_trend(spark):
     assert abs(got["2024-04-01"] - 38.0) < 1e-6 and abs(got["2024-04-07"] - 44.0) < 1e-6
 
 
+def test_forecast_counts_days_without_viewers_and_late_landings(spark):
+    channels = spark.createDataFrame([(1, "one", "News"), (2, "two", "News")], CHANNEL_SCHEMA)
+    rows = [(b, 1, T0 + d * DAY + b) for d in range(14) for b in range(4)] + [(b, 2, T0 + d * DAY + b) for d in (3, 10) for b in range(7)]
+    rows += [(1, 1, 1000), (1, 1, T0 + 30_000 * DAY)]  # clocks at 1970 and far ahead
+    got = {(r.number, r.date): r.viewers_fc for r in forecast_daily_reach(_events(spark, rows), channels).collect()}
+    assert sorted({date for _, date in got}) == [f"2024-03-{d}" for d in range(18, 25)]
+    assert all(abs(got[1, f"2024-03-{d}"] - 4) < 1e-6 for d in range(18, 25))
+    assert abs(sum(v for (n, _), v in got.items() if n == 2) / 7 - 1) < 0.5
+
+
 def _planted(spark, boxes=240):
     channels = spark.createDataFrame([(1, "sport", "Sports"), (2, "news", "News"), (3, "kids", "Kids")], CHANNEL_SCHEMA)
     rows, cells = [], []

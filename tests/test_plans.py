@@ -41,3 +41,9 @@ def test_log_scan_reads_only_needed_columns(spark, data_root):
 def test_slot_filter_reaches_scan(spark, data_root):
     df = schedule.run_ads_per_channel(spark, os.path.join(data_root, "sf0.001"))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,ads)" in plan_text(df)
+
+
+def test_intervals_parse_the_log_once_and_sort_events_once(spark, data_root):
+    text = plan_text(sequences.run_viewing_intervals(spark, os.path.join(data_root, "sf0.001")))
+    assert "from_json" not in text and text.count("row_number") <= 1
+    assert text.count("Sort [box_id") + text.count("Sort [_slice") <= 4

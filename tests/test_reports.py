@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from tests import fixtures as fx
+from zapline.plans import reach, reports
 from zapline.plans.reports import RESULT_FOLDERS, run_all
+from zapline.sources.tables import read_text_log
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,19 @@ def test_second_run_refuses_existing_results(spark, written, tmp_path):
     tables, results, _, _ = written
     with pytest.raises(AnalysisException):
         run_all(spark, tables, results, str(tmp_path / "work2"))
+
+
+@pytest.mark.parametrize("report", list(reports.RESULT_FOLDERS))
+def test_each_report_is_stored_alone_from_a_plain_text_log(spark, data_root, tmp_path, report):
+    folder = os.path.join(data_root, "sf0.001")
+    log = spark.read.parquet(f"{folder}/stb_log.parquet")
+    log.dropDuplicates(["source_file", "line_no"]).selectExpr("coalesce(line, '')").write.text(str(tmp_path / "log"))
+    text_log = read_text_log(spark, str(tmp_path / "log"))
+    path = reports.store_report(spark, reports.RESULT_FOLDERS[report], text_log, folder, str(tmp_path / "results"))
+    assert path.endswith("results/" + reports.RESULT_FOLDERS[report])
+    assert spark.read.text(path).count() > 0
+    if report == "top_channels":
+        want = [f"{r.name or ''}\t{r.viewers}" for r in reach.run_top_channels(spark, folder).collect()]
+        assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(want)
+        with pytest.raises(AnalysisException):
+            reports.store_report(spark, report, text_log, folder, str(tmp_path / "results"))

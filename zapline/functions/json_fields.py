@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from .numeric import strip_leading_zeros
 
@@ -18,6 +18,8 @@ from .numeric import strip_leading_zeros
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowNumericLeadingZeros": "true",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -29,10 +31,18 @@ def trimmed(line: Column) -> Column:
 
 
 def parse_object(line: Column) -> Column:
-    """The line as a variant when it is one JSON object, else NULL."""
+    """The line as a variant when it is one JSON object, else NULL.
+
+    The parser stops after the first complete value, so the line is read as the
+    first element of an array with a closing 0: finding exactly two elements
+    proves that the line holds one object and nothing after it.
+    """
     text = trimmed(line)
     is_object = text.startswith("{") & text.endswith("}")
-    return F.when(is_object, F.from_json(line, VariantType(), JSON_OPTIONS))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), ArrayType(VariantType()), JSON_OPTIONS)
+    # The outer array names the parsed value once, so it is not parsed again to be counted.
+    whole = F.get(F.filter(F.array(elements), lambda found: F.size(found) == 2), F.lit(0))
+    return F.when(is_object, F.get(whole, F.lit(0)))
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -14,8 +14,3 @@ def strip_leading_zeros(digits: Column) -> Column:
 def to_bigint(text: Column) -> Column:
     """Text as a bigint, NULL when it is not an integer that fits."""
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
-
-
-def to_int(text: Column) -> Column:
-    """Text as an int, NULL when it is not an integer that fits."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))

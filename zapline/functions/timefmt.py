@@ -15,21 +15,27 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 US_PER_MS = 1_000
 US_PER_DAY = MS_PER_DAY * US_PER_MS
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31; a broken clock can send times beyond both.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def floor_div(value: Column, width: int) -> Column:
-    """Floor division of a bigint by a positive constant, exact for negatives."""
-    return ((value - F.pmod(value, F.lit(width))) / F.lit(width)).cast("bigint")
+    """Floor division of a bigint by a positive constant, exact for every bigint."""
+    below = F.when((value < 0) & (F.pmod(value, F.lit(width)) != 0), F.lit(1)).otherwise(F.lit(0))
+    return (F.call_function("div", value, F.lit(width)) - below).cast("bigint")
 
 
 def floor_to(value: Column, width: int) -> Column:
     """The multiple of ``width`` at or below ``value``."""
-    return value - F.pmod(value, F.lit(width))
+    return F.try_subtract(value, F.pmod(value, F.lit(width)))
 
 
 def utc_date(epoch: Column, per_day: int = MS_PER_DAY) -> Column:
-    """UTC calendar date of an epoch count as ``yyyy-MM-dd`` text."""
-    days = floor_div(epoch, per_day).cast("int")
+    """UTC calendar date of an epoch count as ``yyyy-MM-dd`` text.
+
+    Times before the year 1 count to its first day, times after 9999 to its last.
+    """
+    days = F.least(F.greatest(floor_div(epoch, per_day), F.lit(FIRST_DAY)), F.lit(LAST_DAY)).cast("int")
     return F.date_from_unix_date(days).cast("string")
 
 
@@ -49,13 +55,3 @@ def epoch_ms_to_iso(epoch_ms: Column) -> Column:
         (F.pmod(of_day, F.lit(MS_PER_MINUTE)) / 1000).cast("int"),
         F.pmod(of_day, F.lit(1000)).cast("int"),
     )
-
-
-def timestamp_to_epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a ``timestamp`` column (truncating sub-millisecond digits)."""
-    return F.unix_millis(ts)
-
-
-def substring0(text: Column, start: int, stop: int) -> Column:
-    """Substring with a 0-based start and an exclusive stop."""
-    return F.substring(text, start + 1, stop - start)

@@ -43,25 +43,9 @@ LINE_KEY = ["source_file", "line_no"]
 EVENT_COLUMNS = ["box_id", "power", "channel", "timestamp", "source_file", "line_no", "received_at"]
 
 
-def spread_lines(log: DataFrame) -> DataFrame:
-    """Spread a batch log over all cores when its scan yields too few tasks.
-
-    A Parquet row group is read by one task, so a log stored in a few large
-    row groups would be parsed by a few cores.  Such a log is hash-partitioned
-    on the line key, which also puts the copies of a landed line together for
-    deduplication.  A log read as many splits, as on a cluster, is left alone.
-    """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores, *LINE_KEY)
-
-
 def classify_lines(log: DataFrame) -> DataFrame:
     """Every raw line with its parsed fields and ``reason`` (NULL when accepted)."""
-    parsed = spread_lines(log).select("*", J.parse_object(F.col("line")).alias("_obj"))
+    parsed = log.select("*", J.parse_object(F.col("line")).alias("_obj"))
     fields = parsed.select(
         "*",
         J.field(F.col("_obj"), "box_id").alias("_box"),
@@ -150,7 +134,8 @@ def extract_fields(
     default.  One row per distinct (source_file, line_no).
     """
     optional = dict(optional if optional is not None else {"power": "", "channel": ""})
-    obj = log.select(*LINE_KEY, J.parse_object(F.col("line")).alias("_obj"))
+    # As in ``classify_lines``, the generator keeps the parser out of the tests that follow it.
+    obj = log.select(*LINE_KEY, F.inline(F.array(F.struct(J.parse_object(F.col("line")).alias("_obj")))))
     values = obj.select(
         *LINE_KEY,
         "_obj",

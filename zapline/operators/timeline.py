@@ -13,7 +13,7 @@ supplies the neighbour across the boundary and the count of events in earlier
 slices.  The result is exact for any slice width: slices only bound how much
 of one box a single task sorts.
 
-Copies of a landed line are removed first with a map-side ``distinct``.
+Copies of a landed line are removed first, and the typed events stored.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import MS_PER_HOUR, floor_div
+from ..session import stored
 
 BOX_ORDER = ["timestamp", "received_at", "source_file", "line_no"]
 DEFAULT_PAYLOAD = ("timestamp", "power", "channel")
@@ -48,9 +49,9 @@ def box_sequence(
     payload = list(payload)
     w = _slice_window()
     # Copies of a landed line are whole-row repeats: ``distinct`` collapses them
-    # in each map task before any shuffle, so even a line repeated a vast number
-    # of times reaches the slice window once per task.
-    unique = events.distinct().withColumn("_slice", floor_div(F.col("timestamp"), slice_ms))
+    # in each map task.  The rows are used twice below, so they are stored: the
+    # log is parsed once, and only the window sorts events.
+    unique = stored(events.distinct(), "events").withColumn("_slice", floor_div(F.col("timestamp"), slice_ms))
     item = F.struct(*[F.col(c) for c in payload])
     x = unique.select(
         "*",
@@ -59,14 +60,10 @@ def box_sequence(
         F.lead(item).over(w).alias("_next"),
     )
 
-    # Slice edges: the first row has no predecessor in its slice, the last no
-    # successor.  One grouped pass over the edges -- already clustered and
-    # sorted by the slice window -- gives each slice's head, tail and size.
-    edges = x.where(F.col("_prev").isNull() | F.col("_next").isNull())
-    ends = edges.groupBy("box_id", "_slice").agg(
-        F.max(F.when(F.col("_prev").isNull(), item)).alias("_head"),
-        F.max(F.when(F.col("_next").isNull(), item)).alias("_tail"),
-        F.max(F.when(F.col("_next").isNull(), F.col("_pos"))).alias("_size"),
+    # Each slice's first and last event and its size, combined in the map tasks.
+    placed = F.struct(*[F.col(c) for c in BOX_ORDER], item.alias("item"))
+    ends = unique.groupBy("box_id", "_slice").agg(
+        F.min(placed)["item"].alias("_head"), F.max(placed)["item"].alias("_tail"), F.count(F.lit(1)).alias("_size")
     )
     by_slice = Window.partitionBy("box_id").orderBy("_slice")
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)

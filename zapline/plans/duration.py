@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import utc_hour
+from ..operators.quantiles import exact_quantiles
 from ..operators.sweep import minute_counts
 from .base import channel_category_bridge, family_groups, intervals_at, tables
 from .sql import CLASSIFIED_LINES_CTE, INTERVALS_CTE, with_ctes
@@ -145,18 +146,9 @@ def peak_hour_per_channel(intervals: DataFrame, channels: DataFrame) -> DataFram
 
 
 def duration_quantiles(intervals: DataFrame, channels: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile of interval length per known channel.
-
-    ``percentile_disc`` keeps a value-to-count map per group and merges the
-    per-task maps, so a channel's intervals are never sorted in one task.
-    """
-    known = _known(intervals, channels)
-    return known.groupBy(F.col("channel_number").alias("number")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p90_ms"),
-        F.max("duration_ms").alias("max_ms"),
-    )
+    """Exact nearest-rank median and 90th percentile of interval length per known channel."""
+    known = _known(intervals, channels).select(F.col("channel_number").alias("number"), "duration_ms")
+    return exact_quantiles(known, "number", "duration_ms", "n", {"p50_ms": "0.5", "p90_ms": "0.9"}, "max_ms")
 
 
 def approx_duration_quantiles(intervals: DataFrame, channels: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ingest import accepted_events
 from ..operators.viewing import channel_exits, viewing_intervals
 from ..session import scratch_dir
 from ..sources.tables import TableFolder
@@ -44,7 +45,10 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def classic_reports(events: DataFrame, intervals: DataFrame, t: TableFolder) -> dict[str, Callable[[], DataFrame]]:
+def classic_reports(
+    events: DataFrame, intervals: Callable[[], DataFrame], t: TableFolder
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each report; ``intervals`` is called only by reports that need them."""
     channels, slots, cells = t.channels(), t.slots(), t.cells()
     return {
         "ads_per_channel": lambda: schedule.ads_per_channel(slots, channels),
@@ -52,12 +56,30 @@ def classic_reports(events: DataFrame, intervals: DataFrame, t: TableFolder) ->
         "audience_per_client_type": lambda: reach.audience_per_client_type(events, cells),
         "top_channels": lambda: reach.top_channels(events, channels),
         "top_categories": lambda: reach.top_categories(events, channels),
-        "avg_duration_by_channel": lambda: duration.avg_duration_by_channel(intervals, channels).drop("number"),
-        "avg_duration_by_category": lambda: duration.avg_duration_by_category(intervals, channels),
-        "worst_ads": lambda: schedule.worst_titles(schedule.exits_in_slots(channel_exits(intervals), slots)),
+        "avg_duration_by_channel": lambda: duration.avg_duration_by_channel(intervals(), channels).drop("number"),
+        "avg_duration_by_category": lambda: duration.avg_duration_by_category(intervals(), channels),
+        "worst_ads": lambda: schedule.worst_titles(schedule.exits_in_slots(channel_exits(intervals()), slots)),
     }
 
 
+def store_report(spark: SparkSession, report: str, log: DataFrame, tables_folder: str, results_folder: str) -> str:
+    """Build one report from a log and store it in its results folder, whose path is returned.
+
+    ``report`` is the name of the report or of its results folder.  The log may
+    come from ``read_text_log``.  Ranks are not stored.  An existing results
+    folder makes the job fail.
+    """
+    names = {folder: name for name, folder in RESULT_FOLDERS.items()} | {name: name for name in RESULT_FOLDERS}
+    if report not in names:
+        raise ValueError(f"unknown report {report!r}; known are {', '.join(RESULT_FOLDERS.values())}")
+    name = names[report]
+    events = accepted_events(log, dedupe=False)
+    build = classic_reports(events, lambda: viewing_intervals(events), TableFolder(spark, tables_folder))[name]
+    path = _join(results_folder, RESULT_FOLDERS[name])
+    write_tsv(build().drop("rank"), path)
+    return path
+
+
 def run_all(spark: SparkSession, tables_folder: str, results_folder: str, work_folder: str) -> dict[str, str]:
     """Ingest once, write the interval table, then store the eight reports.
 
@@ -72,7 +94,7 @@ def run_all(spark: SparkSession, tables_folder: str, results_folder: str, work_f
     viewing_intervals(events).write.mode("errorifexists").parquet(intervals_path)
     intervals = spark.read.parquet(intervals_path)
     written = {}
-    for name, build in classic_reports(events, intervals, t).items():
+    for name, build in classic_reports(events, lambda: intervals, t).items():
         path = _join(results_folder, RESULT_FOLDERS[name])
         write_tsv(build(), path)
         written[name] = path

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 # The raw box log as it lands: one row per line of a landed file.
@@ -66,9 +67,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text log, in a column named ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """A plain text log, one event per line, with the columns of a landed log.
+
+    A line's number is its file's running row number, which orders lines within
+    the file; the file's time of change stands for the time of landing.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
 
 
 @dataclass(frozen=True)
