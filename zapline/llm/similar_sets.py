@@ -199,7 +199,7 @@ def similar_documents(
     signed = sets.select("set_id", F.explode("signs").alias("sign"))
     met = signed.groupBy("sign").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).where("block < last")
     members = signed.join(met.select("sign", "block"), "sign").select("block", "set_id").distinct()
-    sized = members.join(sets.select("set_id", "size"), "set_id")
+    sized = stored(members.join(sets.select("set_id", "size"), "set_id"), "members")
     # Few blocks are large, so this table stays small and its join need not shuffle by block.
     large = stored(
         sized.groupBy("block").agg(F.ceil(F.sum("size") / CHUNK_NGRAMS).cast("int").alias("chunks")).where("chunks > 1"), "large"
