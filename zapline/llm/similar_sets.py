@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -197,8 +197,10 @@ def similar_documents(
         "ngram-sets",
     )
     signed = sets.select("set_id", F.explode("signs").alias("sign"))
-    met = signed.groupBy("sign").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).where("block < last")
-    members = signed.join(met.select("sign", "block"), "sign").select("block", "set_id").distinct()
+    # One shuffle by signature gives every set the smallest set it shares one with.
+    same = Window.partitionBy("sign")
+    met = signed.select("set_id", F.min("set_id").over(same).alias("block"), F.max("set_id").over(same).alias("last"))
+    members = met.where("block < last").select("block", "set_id").distinct()
     sized = stored(members.join(sets.select("set_id", "size"), "set_id"), "members")
     # Few blocks are large, so this table stays small and its join need not shuffle by block.
     large = stored(
