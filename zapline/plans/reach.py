@@ -230,6 +230,15 @@ def top_channels_per_family_group(events: DataFrame, channels: DataFrame, cells:
     return ranked.select("family_group", "rank", "number", "name", "viewers")
 
 
+def reach_by_client_type_and_category(events: DataFrame, channels: DataFrame, cells: DataFrame) -> DataFrame:
+    """(client_type, category, viewers): distinct tuning boxes of each client type per channel category."""
+    pairs = known_tunes(events, channels).select("number", "box_id").distinct()
+    tastes = pairs.join(channel_category_bridge(channels), "number").select("box_id", "category").distinct()
+    types = client_types(cells)
+    joined = tastes.join(types, tastes["box_id"] == types["number"])
+    return joined.groupBy("client_type", "category").agg(F.count(F.lit(1)).alias("viewers"))
+
+
 def audience_duplication(events: DataFrame, channels: DataFrame) -> DataFrame:
     """(channel_a, channel_b, shared) for known channels a < b sharing a box."""
     pairs = known_tunes(events, channels).select("box_id", "number").distinct()
@@ -301,6 +310,11 @@ def run_channel_reach_by_hour_of_day(spark: SparkSession, folder: str) -> DataFr
     return channel_reach_by_hour_of_day(events_at(spark, folder, dedupe=True), tables(spark, folder).channels())
 
 
+def run_reach_by_client_type_and_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reach_by_client_type_and_category(events_at(spark, folder, dedupe=False), t.channels(), t.cells())
+
+
 def run_reach_by_family_group_and_channel(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return reach_by_family_group_and_channel(events_at(spark, folder, dedupe=False), t.channels(), t.cells())
