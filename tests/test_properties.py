@@ -70,7 +70,7 @@ def test_spans_over_slots_matches_brute_force(spark, slots, spans):
     srows = [(i, ch, s, s + length) for i, (ch, s, length) in enumerate(slots)]
     sdf = spark.createDataFrame(srows, "row long, channel_number long, start_timestamp long, end_timestamp long")
     xdf = spark.createDataFrame([(j, ch, s, s + n) for j, (ch, s, n) in enumerate(spans)], "sid long, ch long, s long, e long")
-    joined = spans_over_slots(xdf, sdf, "s", "e", "ch", bucket_us=5, long_factor=3, coarse_factor=4)
+    joined = spans_over_slots(xdf, sdf, "s", "e", "ch", bucket_us=5, growth=3)
     got = sorted((r.sid, r.row) for r in joined.collect())
     want = sorted(
         (j, i)

@@ -19,8 +19,8 @@ US_PER_DAY = MS_PER_DAY * US_PER_MS
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
-def floor_div(value: Column, width: int) -> Column:
-    """Floor division of a bigint by a positive constant, exact for every bigint."""
+def floor_div(value: Column, width: int | Column) -> Column:
+    """Floor division of a bigint by a positive width, exact for every bigint."""
     below = F.when((value < 0) & (F.pmod(value, F.lit(width)) != 0), F.lit(1)).otherwise(F.lit(0))
     return (F.call_function("div", value, F.lit(width)) - below).cast("bigint")
 

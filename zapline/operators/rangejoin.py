@@ -8,14 +8,14 @@ test is kept as a join condition.
 
 * A point (an exit) lies in one bucket and is compared with the slots that
   touch that bucket, so nothing is counted twice.
-* A span (a viewing interval) may touch many buckets.  A pair is kept only in
-  the bucket that holds the later of the two starts, so every overlapping
-  pair is found exactly once.  Spans longer than ``long_factor`` buckets are
-  matched on a coarser bucket grid, which bounds how many rows any single
-  span adds, however long a box was left on.
+* A span (a viewing interval) goes to the grid whose buckets are just wide
+  enough for it, each grid ``GROWTH`` times coarser than the one below, so it
+  touches two buckets at most, however long a box was left on.  A pair is kept
+  only in the bucket that holds the later of the two starts, so every
+  overlapping pair is found exactly once.
 
 The slot side -- the schedule, a dimension table -- is the one cut into all
-of its buckets on both grids.
+of its buckets on every grid.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import MS_PER_HOUR, US_PER_MS, floor_div
 
 DEFAULT_BUCKET_US = MS_PER_HOUR * US_PER_MS
-LONG_FACTOR = 64
-COARSE_FACTOR = 1024
+GROWTH = 8
+LONGEST = 2**63 - 1
 
 
 def bounded_slots(slots: DataFrame) -> DataFrame:
@@ -79,44 +79,38 @@ def spans_over_slots(
     end_col: str,
     channel_col: str,
     bucket_us: int = DEFAULT_BUCKET_US,
-    long_factor: int = LONG_FACTOR,
-    coarse_factor: int = COARSE_FACTOR,
+    growth: int = GROWTH,
 ) -> DataFrame:
     """Pairs (span, slot) with the same channel and a positive overlap.
 
     Overlap means span start < slot end and span end > slot start, so empty
     spans never match.  Each pair appears once.
     """
-    coarse_us = bucket_us * coarse_factor
-    good = valid_slots(slots)
-
-    def cut_slots(level: int, width: int) -> DataFrame:
-        return good.select(
-            "*",
-            F.lit(level).alias("_level"),
-            F.explode(_buckets(F.col("start_timestamp"), F.col("end_timestamp") - 1, width)).alias("_bucket"),
-        )
-
-    cut = cut_slots(0, bucket_us).unionByName(cut_slots(1, coarse_us))
+    widths = [bucket_us]
+    while widths[-1] * growth <= LONGEST:
+        widths.append(widths[-1] * growth)
+
+    grids = F.array(*[F.lit(w).cast("bigint") for w in widths])
+    graded = valid_slots(slots).select("*", F.explode(grids).alias("_width"))
+    touched = F.sequence(
+        floor_div(F.col("start_timestamp"), F.col("_width")), floor_div(F.col("end_timestamp") - 1, F.col("_width"))
+    )
+    cut = graded.select("*", F.explode(touched).alias("_bucket"))
 
     s, e = F.col(start_col), F.col(end_col)
-    nonempty = spans.where(s.isNotNull() & e.isNotNull() & (e > s))
-    is_long = (e - s) > F.lit(bucket_us * long_factor)
-    level = F.when(is_long, F.lit(1)).otherwise(F.lit(0))
-    width = F.when(is_long, F.lit(coarse_us)).otherwise(F.lit(bucket_us))
-    first = ((s - F.pmod(s, width)) / width).cast("bigint")
-    last = ((e - 1 - F.pmod(e - 1, width)) / width).cast("bigint")
-    keyed = nonempty.select("*", level.alias("_level"), width.alias("_width"), F.explode(F.sequence(first, last)).alias("_bucket"))
+    length = F.coalesce(F.try_subtract(e, s), F.lit(LONGEST))
+    width = F.coalesce(*[F.when(length <= w, F.lit(w)) for w in widths], F.lit(widths[-1])).cast("bigint")
+    sized = spans.where(s.isNotNull() & e.isNotNull() & (e > s)).withColumn("_width", width)
+    keyed = sized.select("*", F.explode(F.sequence(floor_div(s, F.col("_width")), floor_div(e - 1, F.col("_width")))).alias("_bucket"))
 
     later_start = F.greatest(keyed[start_col], cut["start_timestamp"])
-    owner = ((later_start - F.pmod(later_start, keyed["_width"])) / keyed["_width"]).cast("bigint")
     cond = (
         (keyed[channel_col] == cut["channel_number"])
-        & (keyed["_level"] == cut["_level"])
+        & (keyed["_width"] == cut["_width"])
         & (keyed["_bucket"] == cut["_bucket"])
         & (keyed[start_col] < cut["end_timestamp"])
         & (keyed[end_col] > cut["start_timestamp"])
-        & (owner == keyed["_bucket"])
+        & (floor_div(later_start, keyed["_width"]) == keyed["_bucket"])
     )
     joined = keyed.join(cut, cond)
-    return joined.drop(keyed["_bucket"]).drop(cut["_bucket"]).drop(keyed["_level"]).drop(cut["_level"]).drop("_width")
+    return joined.drop(keyed["_bucket"]).drop(cut["_bucket"]).drop(keyed["_width"]).drop(cut["_width"])

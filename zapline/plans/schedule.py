@@ -209,16 +209,21 @@ def hourly_exits_by_type(matches: DataFrame) -> DataFrame:
     )
 
 
-def interval_slot_watches(intervals: DataFrame, slots: DataFrame) -> DataFrame:
-    """(row, box_id) for every interval that overlaps a slot of its channel."""
+def overlapping_slots(intervals: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every viewing interval's ``box_id`` with each slot of its channel that it overlaps."""
     spans = intervals.where(F.col("channel_number").isNotNull()).select(
         "box_id",
-        "channel_number",
+        F.col("channel_number").alias("_ch"),
         F.try_multiply(F.col("start_ms"), F.lit(US_PER_MS)).alias("_s"),
         F.try_multiply(F.try_add(F.col("start_ms"), F.col("duration_ms")), F.lit(US_PER_MS)).alias("_e"),
-    ).withColumnRenamed("channel_number", "_ch")
+    )
+    return spans_over_slots(spans, slots, "_s", "_e", "_ch").drop("_ch", "_s", "_e")
+
+
+def interval_slot_watches(intervals: DataFrame, slots: DataFrame) -> DataFrame:
+    """(row, box_id) for every interval that overlaps a slot of its channel."""
     cols = slots.select("row", "channel_number", "start_timestamp", "end_timestamp")
-    return spans_over_slots(spans, cols, "_s", "_e", "_ch").select("row", "box_id")
+    return overlapping_slots(intervals, cols).select("row", "box_id")
 
 
 def slot_audience(intervals: DataFrame, slots: DataFrame) -> DataFrame:
@@ -239,27 +244,6 @@ def title_reach(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     return joined.select(airings["title"], "airings", F.coalesce(viewers["viewers"], F.lit(0)).alias("viewers"))
 
 
-def tuned_at(intervals: DataFrame, instants: DataFrame) -> DataFrame:
-    """(row, box_id) for boxes tuned to the instant's channel at ``at_us``.
-
-    A box is tuned at t when one of its intervals on that channel has
-    start <= t < end; that is an overlap with the one-microsecond span [t, t+1).
-    """
-    points = instants.select(
-        "row",
-        "channel_number",
-        F.col("at_us").alias("start_timestamp"),
-        (F.col("at_us") + 1).alias("end_timestamp"),
-    )
-    spans = intervals.where(F.col("channel_number").isNotNull()).select(
-        "box_id",
-        F.col("channel_number").alias("_ch"),
-        F.try_multiply(F.col("start_ms"), F.lit(US_PER_MS)).alias("_s"),
-        F.try_multiply(F.try_add(F.col("start_ms"), F.col("duration_ms")), F.lit(US_PER_MS)).alias("_e"),
-    )
-    return spans_over_slots(spans, points, "_s", "_e", "_ch").select("row", "box_id").distinct()
-
-
 def ad_break_retention(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     """(title, airings, tuned_at_start, still_tuned, retention) per ad title.
 
@@ -269,10 +253,17 @@ def ad_break_retention(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     still_tuned / tuned_at_start (NULL when nobody was tuned in).
     """
     ads = valid_slots(ad_slots(slots))
-    starts = tuned_at(intervals, ads.select("row", "channel_number", F.col("start_timestamp").alias("at_us")))
-    ends = tuned_at(intervals, ads.select("row", "channel_number", (F.col("end_timestamp") - 1).alias("at_us")))
-    per_slot = starts.join(ends.withColumn("_kept", F.lit(1)), ["row", "box_id"], "left").groupBy("row").agg(
-        F.count(F.lit(1)).alias("at_start"), F.count("_kept").alias("kept")
+    # A box is tuned in at a microsecond t when one of its intervals overlaps the span [t, t + 1).
+    first, last = F.col("start_timestamp"), F.col("end_timestamp") - 1
+    instants = ads.select(
+        "row", "channel_number", F.explode(F.array(F.struct(first.alias("at"), F.lit(False).alias("last")),
+                                                   F.struct(last.alias("at"), F.lit(True).alias("last")))).alias("i")
+    ).select("row", "channel_number", "i.last", F.col("i.at").alias("start_timestamp"), (F.col("i.at") + 1).alias("end_timestamp"))
+    tuned = overlapping_slots(intervals, instants).groupBy("row", "box_id").agg(
+        F.bool_or(~F.col("last")).alias("at_start"), F.bool_or("last").alias("at_end")
+    )
+    per_slot = tuned.where("at_start").groupBy("row").agg(
+        F.count(F.lit(1)).alias("at_start"), F.count_if("at_end").alias("kept")
     )
     joined = ads.select("row", "title").join(per_slot, "row", "left")
     per_title = joined.groupBy("title").agg(

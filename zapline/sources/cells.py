@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Qualifiers of family 'info' that make up a subscriber row.
 SUBSCRIBER_QUALIFIERS = ("family_group", "client_type", "install_date")
@@ -44,3 +45,14 @@ def subscriber_attribute(cells: DataFrame, qualifier: str) -> DataFrame:
     """(number, <qualifier>) for subscribers that have that cell, newest version."""
     newest = newest_cells(cells, "info", [qualifier])
     return newest.select(F.col("row_key").try_cast("bigint").alias("number"), F.col("value").alias(qualifier))
+
+
+def load_typed(cells: DataFrame, schema: StructType) -> DataFrame:
+    """A table with the columns of ``schema`` from its cells in family 'info'; the first column is the row key.
+
+    The newest version of a cell counts even when its text does not fit the
+    column's type; the value is then NULL.
+    """
+    key, *fields = schema.fields
+    wide = pivot_cells(cells, key.name, "info", [f.name for f in fields])
+    return wide.select(key.name, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
