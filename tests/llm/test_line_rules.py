@@ -38,3 +38,10 @@ def test_verdicts(spark):
         (1, False, True), (1, False, True), (2, False, True), (3, True, False), (4, True, False), (5, True, False), (6, False, False)
     ]
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_failed_lines_leave_the_text(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(15)) + "." for w in ("été", "word"))
+    rows = [(1, f"Home\n{first}\n\n{second}\nWe use cookies to improve this site.\nSee below.\nSee below."), (2, "Home\nAbout"), (3, None)]
+    got = {r.doc_id: (r.kept, r.text) for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (True, f"{first}\n\n{second}\nSee below."), 2: (False, ""), 3: (False, "")}

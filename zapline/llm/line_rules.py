@@ -45,8 +45,8 @@ def line_fault(line: str) -> str | None:
     return None
 
 
-def measure(data: bytes, most_lost: float) -> tuple[int, int, int, int, int, int, float]:
-    """(words, word_chars, symbols, dup_lines, repeat_words, base_failed, share of text lost to line rules)."""
+def measure(data: bytes, most_lost: float) -> tuple[int, int, int, int, int, int, float, str]:
+    """(words, word_chars, symbols, dup_lines, repeat_words, base_failed, share of text lost to line rules, text left)."""
     words = data.split()
     windows = window_hashes(hash_words(words), 8)
     _, place, count = np.unique(windows, return_inverse=True, return_counts=True)
@@ -55,45 +55,49 @@ def measure(data: bytes, most_lost: float) -> tuple[int, int, int, int, int, int
     np.add.at(covered, again, 1)
     np.add.at(covered, again + 8, -1)
     repeat_words = int((np.cumsum(covered)[:-1] > 0).sum())
-    seen, dup_lines, lost, total = set(), 0, 0, 0
+    seen, left, dup_lines, lost, total = set(), [], 0, 0, 0
     for line in data.split(b"\n"):
         solid = len(line.translate(None, WHITE_SPACE))
         if solid:
             total += solid
-            if line in seen:
-                dup_lines += 1
+            again = line in seen
+            seen.add(line)
+            dup_lines += again
+            if again or line_fault(line.decode("utf-8", "replace")) is not None:
                 lost += solid
-            else:
-                seen.add(line)
-                lost += solid * (line_fault(line.decode("utf-8", "replace")) is not None)
+                continue
+        left.append(line)
     word_chars = len(data.translate(None, WHITE_SPACE).decode("utf-8", "replace"))
     symbols = len(data) - len(data.translate(None, SYMBOLS))
     failed = len(words) < 20 or 100 * repeat_words > 30 * len(words)
-    return len(words), word_chars, symbols, dup_lines, repeat_words, failed, lost / max(total, 1)
+    return len(words), word_chars, symbols, dup_lines, repeat_words, failed, lost / max(total, 1), b"\n".join(left).decode("utf-8", "replace")
 
 
 def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
-    """Counts and verdict of every document.
+    """Counts, verdict and cleaned text of every document.
 
     ``base_failed`` marks texts of under 20 words, or with over 30 per cent of
     their words in repeated runs of eight.  ``kept`` is false for those and for
     texts that lose more than ``most_lost`` of their characters to the line
-    rules.  Null texts count as empty ones and fail.  Other columns are ignored.
+    rules.  ``text`` comes back without the lines that failed; the counts are
+    those of the whole text.  Null texts count as empty ones and fail.  Other
+    columns are ignored.
     """
 
     def run(ids, data):
         found = [measure(t, most_lost) for t in data]
         columns = list(zip(*found))
-        kept = [not failed and lost <= most_lost for *_, failed, lost in found]
-        return ids, *columns[:6], kept, columns[6]
+        kept = [not failed and lost <= most_lost for *_, failed, lost, _ in found]
+        return ids, *columns[:6], kept, *columns[6:]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (
         f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-        " base_failed boolean, kept boolean, lost_share double"
+        " base_failed boolean, kept boolean, lost_share double, text string"
     )
     return map_columns(docs.select("doc_id", text_bytes(F.col("text"))), schema, run)
 
 
 def run_judge_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return judge_documents(read_documents(spark, folder))
+    """Counts and verdicts alone."""
+    return judge_documents(read_documents(spark, folder)).drop("text")
