@@ -1,11 +1,13 @@
 """Operators that learn: accuracy on documents they never learned from, and odd rows."""
 
+import math
 import random
 
 import corpus_pipeline
 from zapline.llm.language import predict_languages
+from zapline.llm.rows import word_hashes
 from zapline.llm.toxicity import score_toxicity
-from zapline.llm.word_guess import score_texts
+from zapline.llm.word_guess import RARE, VOCABULARY, score_texts
 
 ODD = [(1, None), (2, ""), (3, "12 ?!"), (4, "the word " * 30000), (4, "the word")]
 
@@ -55,6 +57,23 @@ def test_word_order_matters_to_the_guesser(spark):
     assert got[1] > -0.5 > got[1000] + 0.5
 
 
+def test_guesser_learns_from_every_word(spark):
+    rows = [(8 * i, "red green blue black white brown pink grey " * 40) for i in range(100)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learners=2).collect()
+    assert min(r.mean_log_likelihood for r in got) > -0.5
+
+
+def test_rare_words_have_their_own_probability(spark):
+    # Two words that share a number, one of them five times as frequent as the other.
+    words = [f"rare{i}" for i in range(200)]
+    numbers = [int(h % RARE) for h in word_hashes(" ".join(words).encode())]
+    often, once = next((a, b) for i, a in enumerate(words) for j, b in enumerate(words[:i]) if numbers[i] == numbers[j])
+    frequent = " ".join(f"word{i}" for i in range(VOCABULARY - RARE))
+    rows = [(i, frequent) for i in range(10)] + [(20 + i, f"word1 {often} word2") for i in range(5)] + [(30, f"word1 {once} word2")]
+    got = {r.doc_id: r.log_likelihood for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learners=2).collect()}
+    assert abs(got[20] - got[30] - math.log(5)) < 1e-4
+
+
 def test_guesser_on_odd_rows(spark):
     got = sorted(tuple(r)[:2] for r in score_texts(spark.createDataFrame(ODD, "doc_id long, text string")).collect())
     assert got == [(1, 0), (2, 0), (3, 2), (4, 2), (4, 60000)]

@@ -3,7 +3,9 @@
 The pseudo-likelihood of a text adds up the log-probability of every word with
 that word hidden and all others given.  The network sees two words on either
 side.  A word's number has two digits, and the network guesses one after the
-other, so the cost grows with the root of the vocabulary.
+other, so the cost grows with the root of the vocabulary.  Rare words share
+numbers; the probability of a shared number is divided among its words by how
+often each occurs in the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .rows import map_columns, read_documents, text_bytes, word_hashes
 
 DIGITS = 32
@@ -34,8 +37,7 @@ class Vocabulary:
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
 
-    def number(self, data: bytes) -> np.ndarray:
-        hashes = word_hashes(data)
+    def number(self, hashes: np.ndarray) -> np.ndarray:
         rare = VOCABULARY - RARE + (hashes % np.uint64(RARE)).astype(np.int64)
         if not len(self.hashes):
             return rare
@@ -97,9 +99,10 @@ class Guesser:
         for name, slope in slopes.items():
             self.slopes[name] += slope**2
             self.parts[name] -= rate * slope / np.sqrt(self.slopes[name])
-        touched, place = np.unique(inputs, return_inverse=True)
-        slope = np.zeros((len(touched), HIDDEN), np.float32)
-        np.add.at(slope, place.reshape(inputs.shape), into_hidden[:, None, :])
+        order = np.argsort(inputs, axis=None, kind="stable")
+        placed = inputs.ravel()[order]
+        starts = np.flatnonzero(np.concatenate(([True], placed[1:] != placed[:-1])))
+        touched, slope = placed[starts], np.add.reduceat(into_hidden[order // len(AROUND)], starts)
         self.slopes["around"][touched] += slope**2
         self.parts["around"][touched] -= rate * slope / np.sqrt(self.slopes["around"][touched])
 
@@ -112,16 +115,26 @@ class Guesser:
         return self
 
 
-def count_vocabulary(texts: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n): how often each different word occurs in all texts, by the word's hash."""
 
     def count(data):
         hashes, counts = np.unique(np.concatenate([word_hashes(t) for t in data]), return_counts=True)
         return hashes.view(np.int64), counts
 
-    counted = map_columns(texts.select("text"), "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
-    return Vocabulary(np.array([r.word for r in top], np.int64).view(np.uint64))
+    counted = map_columns(texts.select("text"), "word long, n long", count)
+    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def choose_vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The most frequent words, and how many words of the corpus share each number for rare ones."""
+    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
+    shared = np.zeros(RARE, np.int64)
+    for row in counts.groupBy(F.col("word").bitwiseAND(RARE - 1).alias("number")).agg(F.sum("n").alias("n")).collect():
+        shared[row.number] = row.n
+    for row in top:
+        shared[row.word & (RARE - 1)] -= row.n
+    return Vocabulary(np.array([r.word for r in top], np.int64).view(np.uint64)), shared
 
 
 def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners: int) -> Guesser:
@@ -133,26 +146,31 @@ def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners
     """
 
     def cut(ids, data):
-        found = []
-        for i, text in zip(ids, data):
-            words = vocabulary.number(text)
-            found.append(windows(words, np.arange((i or 0) % every, len(words), every)).astype(np.int16).tobytes())
-        return ids, found
+        return ids, [vocabulary.number(word_hashes(text)).astype(np.int16).tobytes() for text in data]
 
     target = pa.schema([("weights", pa.binary()), ("steps", pa.int64())])
+    gap = np.full(2, VOCABULARY, np.int16)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, steps = Guesser(), 0
         for batch in batches:
-            rows = np.frombuffer(b"".join(batch["windows"].to_pylist()), np.int16).reshape(-1, len(AROUND) + 1).astype(np.int64)
-            rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
-            for start in range(0, len(rows), BATCH):
-                model.learn(rows[start : start + BATCH])
+            # All texts in one row, with a gap before each and after the last, so that no window spans two texts.
+            parts, places, at = [gap], [], 2
+            for i, numbers in zip(batch["doc_id"].to_pylist(), batch["numbers"].to_pylist()):
+                words = np.frombuffer(numbers, np.int16)
+                places.append(np.arange(at + (i or 0) % every, at + len(words), every))
+                parts += [words, gap]
+                at += len(words) + 2
+            row, places = np.concatenate(parts), np.concatenate(places)
+            places = places[np.random.default_rng(len(places)).permutation(len(places))]
+            for start in range(0, len(places), BATCH):
+                now = places[start : start + BATCH]
+                model.learn(np.stack([row[now + k] for k in (*AROUND, 0)], axis=1).astype(np.int64))
                 steps += 1
         if steps:
             yield pa.record_batch([pa.array([model.flat().tobytes()]), pa.array([steps])], schema=target)
 
-    cuts = map_columns(texts, "doc_id long, windows binary", cut)
+    cuts = map_columns(texts, "doc_id long, numbers binary", cut)
     trained = cuts.repartition(learners, "doc_id").sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary, steps long")
     total, steps = np.zeros(Guesser().flat().size), 0
     # One row of fixed size for each learner.
@@ -162,29 +180,73 @@ def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners
     return Guesser().load(total / steps) if steps else Guesser()
 
 
-def score_texts(docs: DataFrame, every: int = 8, learners: int = 12) -> DataFrame:
+def score_numbers(texts: DataFrame, vocabulary: Vocabulary, model: Guesser) -> DataFrame:
+    """Two kinds of rows: one for each text, and one for each rare word of a batch of texts.
+
+    A text has its ``row``, doc_id, n_words and ``score``, the log-probability
+    of its words' numbers.  A rare ``word`` has in ``uses`` pairs of 32-bit
+    integers: a text's distance from ``row``, and how often it has the word.
+    """
+
+    def run(rows, ids, data):
+        sizes, sums, words, uses = [], [], [], []
+        for k, text in enumerate(data):
+            hashes = word_hashes(text)
+            numbers = vocabulary.number(hashes)
+            blocks = [np.arange(b, min(b + BLOCK, len(numbers))) for b in range(0, len(numbers), BLOCK)]
+            sizes.append(len(numbers))
+            sums.append(float(sum(model.log_probability(windows(numbers, b)).sum(dtype=float) for b in blocks)))
+            rare, times = np.unique(hashes[numbers >= VOCABULARY - RARE], return_counts=True)
+            words.append(rare)
+            uses.append(np.stack([np.full(len(rare), rows[k] - rows[0]), times], axis=1).astype(np.int32))
+        words, uses = np.concatenate(words), np.concatenate(uses)
+        order = np.argsort(words, kind="stable")
+        words, uses = words[order], uses[order]
+        starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))) if len(words) else np.empty(0, np.int64)
+        ends = [*starts[1:], len(words)]
+        none, lone = [None] * len(starts), [None] * len(rows)
+        return (
+            rows + [rows[0]] * len(starts), ids + none, sizes + none, sums + none,
+            lone + words[starts].view(np.int64).tolist(), lone + [uses[a:b].tobytes() for a, b in zip(starts, ends)],
+        )
+
+    schema = "row long, doc_id long, n_words long, score double, word long, uses binary"
+    return stored(map_columns(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), schema, run), "scores")
+
+
+def share_numbers(uses: DataFrame, counts: DataFrame, shared: np.ndarray) -> DataFrame:
+    """(row, share): the summed log of each rare word's share of its number, for every text with rare words."""
+
+    def run(words, counted, rows, used):
+        logs = np.log(np.array(counted) / shared[np.array(words) & (RARE - 1)])
+        pairs = [np.frombuffer(u, np.int32).reshape(-1, 2) for u in used]
+        lengths = [len(p) for p in pairs]
+        pairs = np.concatenate(pairs)
+        found, place = np.unique(np.repeat(rows, lengths) + pairs[:, 0], return_inverse=True)
+        return found, np.bincount(place, np.repeat(logs, lengths) * pairs[:, 1])
+
+    joined = uses.join(counts, "word").select("word", "n", "row", "uses")
+    return map_columns(joined, "row long, share double", run).groupBy("row").agg(F.sum("share").alias("share"))
+
+
+def score_texts(docs: DataFrame, every: int = 1, learners: int = 12) -> DataFrame:
     """doc_id, n_words, log_likelihood (summed over all words) and its mean a word, for every document.
 
     Words stand between ASCII white space, A-Z in lower case.  The vocabulary
-    counts all texts, and the network learns from every ``every``-th word of
-    each.  Null and empty texts have no words, a sum of 0 and a null mean.
+    counts all texts, and the network learns from every word, or from every
+    ``every``-th of each text.  Each word has a probability of its own, however
+    rare it is.  Null and empty texts have no words, a sum of 0 and a null mean.
     Other columns are ignored; repeated rows are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes(F.col("text")).alias("text"))
-    vocabulary = count_vocabulary(texts)
-    model = train_guesser(texts, vocabulary, every, learners)
-
-    def run(ids, data):
-        sizes, sums = [], []
-        for text in data:
-            words = vocabulary.number(text)
-            places = np.arange(len(words))
-            blocks = [places[k : k + BLOCK] for k in range(0, len(words), BLOCK)]
-            sizes.append(len(words))
-            sums.append(float(sum(model.log_probability(windows(words, b)).sum(dtype=float) for b in blocks)))
-        return ids, sizes, sums, [s / n if n else None for s, n in zip(sums, sizes)]
-
-    return map_columns(texts, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double", run)
+    counts = count_words(texts)
+    vocabulary, shared = choose_vocabulary(counts)
+    scores = score_numbers(texts, vocabulary, train_guesser(texts, vocabulary, every, learners))
+    shares = share_numbers(scores.where("word is not null").select("word", "row", "uses"), counts, shared)
+    total = F.col("score") + F.coalesce("share", F.lit(0.0))
+    return scores.where("word is null").join(shares, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood")
+    )
 
 
 def run_score_texts(spark: SparkSession, folder: str) -> DataFrame:
