@@ -20,6 +20,12 @@ def test_finds_questions_with_other_values(spark):
     assert find(spark, docs, []) == find(spark, [], items) == []
 
 
+def test_repeated_phrase_is_not_the_question(spark):
+    phrase = "how many of them are left in the"
+    docs = [(1, f"and {phrase} end. " * 5, "x"), (2, f"{phrase} box", "x")] + [(2, f"{phrase} box", "x")] * 5
+    assert find(spark, docs, [(10, f"{phrase} basket after all the others have gone")]) == []
+
+
 def test_finds_every_whole_passage_in_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet")

@@ -79,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     # Windows that keep the same distance belong to one stretch of text.
     runs = stored(
         hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-            F.min("item_place").alias("start"), (F.max("item_place") + width).alias("end"), F.count("*").alias("windows")
+            F.min("item_place").alias("start"), (F.max("item_place") + width).alias("end"), F.collect_set("item_place").alias("item_places")
         ),
         "leak-runs",
     )
@@ -98,12 +98,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     return (
         runs.join(doc_values, "doc_id")
         .join(item_values, "item_id")
-        .select("doc_id", "item_id", "windows", pairs.alias("slots"))
+        .select("doc_id", "item_id", "item_places", pairs.alias("slots"))
         .where(consistent)
+        # A window of the item counts once, however often the document repeats it.
+        .select("doc_id", "item_id", F.explode("item_places").alias("item_place"))
+        .distinct()
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("windows").alias("windows"))
+        .agg(F.count("*").alias("windows"))
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", F.least(F.lit(1.0), F.col("windows") / F.col("searched")).alias("share"))
+        .select("doc_id", "item_id", (F.col("windows") / F.col("searched")).alias("share"))
         .where(F.col("share") >= least_share)
     )
 
