@@ -26,6 +26,16 @@ def test_repeated_phrase_is_not_the_question(spark):
     assert find(spark, docs, [(10, f"{phrase} basket after all the others have gone")]) == []
 
 
+def test_finds_exact_copies_of_short_and_dense_questions(spark):
+    dense = "Tom has 3 kg, Ann has 5 kg, Bob has 7 kg and Eve has 9 kg, so Tom 3 Ann 5 Bob 7 Eve 9 makes 24 kg."
+    short, eight = "What is 7 times 8?", "Paris lies on which river in northern France?"
+    docs = [
+        (1, f"They ask, {dense} And more.", "x"), (2, dense.replace("3", "4").replace("9", "6"), "x"), (3, f"So {short} It is 56.", "x"),
+        (4, "What is 7 times 9?", "x"), (5, f"Tell me, {eight} The Seine.", "x"), (6, eight, "x"), (7, short, "x"),
+    ]
+    assert find(spark, docs, [(10, dense), (11, short), (12, eight), (13, " ?")]) == [(1, 10), (3, 11), (5, 12), (6, 12), (7, 11)]
+
+
 def test_finds_every_whole_passage_in_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet")

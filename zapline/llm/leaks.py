@@ -4,12 +4,14 @@ Both sides are turned into templates: numbers, names and units become typed
 placeholders.  Windows of consecutive template words are hashed and joined.
 For a match to count, the placeholders must stand for values consistently: the
 same value in the question is always the same value in the document, and
-different values stay different.  Everything runs in Spark's own functions.
+different values stay different.  Windows of mostly placeholders and questions
+shorter than a window say too little as templates, so they are searched for with
+their values.  Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -22,71 +24,105 @@ UNITS = (
     "mm|cm|km|m|mi|ft|in|mg|kg|g|lb|oz|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?|"
     "metres?|meters?|miles?|feet|inches|grams?|kilograms?|pounds?|litres?|liters?|dollars?|euros?|cents?|percent"
 )
-#: Windows with fewer plain words than this say too little to be searched for.
+#: Windows with fewer plain words than this must be equal in their values too.
 PLAIN_WORDS = 5
 #: Slots of the first filter; the set sent to all executors never has more rows.
 FILTER_SLOTS = 1 << 20
 
 
-def template_words(text: Column, keep_values: bool = False) -> Column:
-    """The words of a text in lower case, with placeholders for names, numbers and units.
+def marked_text(text: Column) -> Column:
+    """The words of a text in lower case, one space apart; names, numbers and units follow a placeholder.
 
-    A capitalised word is a name unless it begins a sentence.  With
-    ``keep_values`` each placeholder is followed by the value it stands for.
+    A capitalised word is a name unless it begins a sentence.
     """
-    value = "$1" if keep_values else ""
-    text = F.regexp_replace(text, r"(?<=[\p{L},;]\s)(\p{Lu}\p{L}*)", NAME + value)
-    text = F.regexp_replace(text, rf"(?<=\p{{N}}) ?({UNITS})(?![\p{{L}}\p{{N}}])", " " + UNIT + value)
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)", NUMBER + value)
+    text = F.regexp_replace(text, r"(?<=[\p{L},;]\s)(\p{Lu}\p{L}*)", NAME + "$1")
+    text = F.regexp_replace(text, rf"(?<=\p{{N}}) ?({UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)", NUMBER + "$1")
     text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}.,]+|[.,](?!\p{{N}})", " ")
-    return F.split(F.lower(F.trim(text)), " +")
+    return F.lower(F.trim(text))
 
 
-def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """(key, place, hash) of every window of template words."""
-    words = texts.select(key, template_words(F.col("text")).alias("words")).where(F.size("words") >= width)
-    hashes = F.expr(f"transform(sequence(0, size(words) - {width}), i -> xxhash64(slice(words, i + 1, {width})))")
-    return words.select(key, F.posexplode(hashes).alias("place", "hash"))
+def _words(texts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, words, plain): the template words of each text, and the same words as they are."""
+    marks = f"{NAME}{NUMBER}{UNIT}"
+    return texts.select(*keys, marked_text(F.col("text")).alias("marked")).select(
+        *keys,
+        F.split(F.regexp_replace("marked", f"([{marks}])[^ ]*", "$1"), " +").alias("words"),
+        F.split(F.translate("marked", marks, ""), " +").alias("plain"),
+    )
+
+
+def _exact(width: int) -> str:
+    """The hash of the words from place ``i`` (1 is the first) with their values."""
+    return f"xxhash64(slice(plain, i, {width}), 'exact')"
+
+
+def _is_exact(width: int) -> str:
+    placeholders = f"array_remove(array_remove(array_remove(slice(words, i, {width}), '{NAME}'), '{NUMBER}'), '{UNIT}')"
+    return f"size({placeholders}) < {PLAIN_WORDS}"
+
+
+def _hash(width: int) -> str:
+    return f"if({_is_exact(width)}, {_exact(width)}, xxhash64(slice(words, i, {width})))"
+
+
+def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """(item_id, item_place, length, hash, exact) of every window to search for; a short item is one window."""
+    # The word before an item in a document decides whether the item's first word is a name or a unit there.
+    before = F.explode(F.array(F.lit(""), F.lit("a "), F.lit("1 "))).alias("before")
+    placed = items.select("item_id", "text", before).select(
+        "item_id", F.concat("before", F.trim("text")).alias("text"), F.when(F.col("before") == "", 0).otherwise(1).alias("added")
+    )
+    words = _words(placed, "item_id", "added").where("get(plain, added) <> ''")
+    long = words.where(F.size("words") - F.col("added") >= width).select(
+        "item_id", "added",
+        F.expr(
+            f"inline(transform(sequence(1, size(words) - {width} + 1), i -> named_struct('item_place', i - 1 - added,"
+            f" 'length', {width}, 'hash', {_hash(width)}, 'exact', {_is_exact(width)})))"
+        ),
+    ).where("item_place = 0 or added = 0")
+    short = words.where((F.size("words") < width) & (F.col("added") == 0)).select(
+        "item_id", "added", F.lit(0).alias("item_place"), F.size("words").alias("length"),
+        F.expr("xxhash64(plain, 'exact')").alias("hash"), F.lit(True).alias("exact"),
+    )
+    # A window that is a template after any word counts as one.
+    same = Window.partitionBy("item_id", "item_place")
+    return long.union(short).select("item_id", "item_place", "length", "hash", F.min("exact").over(same).alias("exact")).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5) -> DataFrame:
     """Pairs (doc_id, item_id, share) where a document holds at least ``least_share`` of an item's windows.
 
-    Null texts and ids match nothing; items under ``width`` words are too short
-    to tell from chance and are not searched for.  Repeated rows and equal
-    items give one pair for each distinct id.  Columns other than doc_id, text
-    and item_id, text are ignored.
+    The share is that of all windows or that of the templates among them,
+    whichever is higher.  Items under ``width`` words are found where a
+    document has the same words.  Null texts and ids match nothing.  Repeated
+    rows and equal items give one pair for each distinct id.  Columns other
+    than doc_id, text and item_id, text are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates(["item_id"])
-    plain = F.expr(
-        f"size(filter(words, w -> not w rlike '^[{NAME}{NUMBER}{UNIT}]')) >= {PLAIN_WORDS}"
-    )
-    item_words = items.select("item_id", template_words(F.col("text")).alias("all_words")).where(F.size("all_words") >= width)
-    searched = stored(
-        item_words.select(
-            "item_id",
-            F.posexplode(F.expr(f"transform(sequence(0, size(all_words) - {width}), i -> slice(all_words, i + 1, {width}))"))
-            .alias("item_place", "words"),
-        ).where(plain).select("item_id", "item_place", F.xxhash64("words").alias("hash")),
-        "item-windows",
-    )
+    searched = stored(_item_windows(items, width), "item-windows")
     slot = F.pmod(F.col("hash"), F.lit(FILTER_SLOTS)).cast("int")
     # At most FILTER_SLOTS integers, whatever the benchmark's size, so it may go to every executor.
     slots = searched.select(slot.alias("slot")).distinct()
-    near = _windows(docs, "doc_id", width).withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    hits = near.join(searched, "hash").select("doc_id", "item_id", "place", "item_place")
+    # Under ``width`` different lengths; the windows of each length follow those of the one before.
+    lengths = [r.length for r in searched.where(F.col("length") < width).select("length").distinct().collect()]
+    hashes = [f"transform(sequence(1, size(words)), i -> {h})" for h in (_hash(width), *map(_exact, lengths))]
+    windows = _words(docs, "doc_id").select("doc_id", F.size("words").alias("size"), F.posexplode(F.expr(f"concat({', '.join(hashes)})")).alias("at", "hash"))
+    near = windows.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    hits = near.join(searched, "hash").select("doc_id", "item_id", (F.col("at") % F.col("size")).alias("place"), "item_place", "length", "exact")
     # Windows that keep the same distance belong to one stretch of text.
     runs = stored(
         hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-            F.min("item_place").alias("start"), (F.max("item_place") + width).alias("end"), F.collect_set("item_place").alias("item_places")
+            F.min("item_place").alias("start"), F.max(F.col("item_place") + F.col("length")).alias("end"),
+            F.collect_set(F.struct("item_place", "exact")).alias("item_places"),
         ),
         "leak-runs",
     )
     doc_values = docs.join(runs.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", template_words(F.col("text"), keep_values=True).alias("doc_words")
+        "doc_id", F.split(marked_text(F.col("text")), " +").alias("doc_words")
     )
-    item_values = items.select("item_id", template_words(F.col("text"), keep_values=True).alias("item_words"))
+    item_values = items.select("item_id", F.split(marked_text(F.col("text")), " +").alias("item_words"))
     pairs = F.expr(
         "filter(zip_with(slice(item_words, start + 1, end - start), slice(doc_words, start + shift + 1, end - start),"
         f" (i, d) -> named_struct('i', i, 'd', d)), p -> p.i rlike '^[{NAME}{NUMBER}{UNIT}]')"
@@ -94,19 +130,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     consistent = F.expr(
         "size(array_distinct(slots)) = size(array_distinct(slots.i)) and size(array_distinct(slots)) = size(array_distinct(slots.d))"
     )
-    sizes = searched.groupBy("item_id").agg(F.count("*").alias("searched"))
+    sizes = searched.select("item_id", "item_place", "exact").distinct().groupBy("item_id").agg(
+        F.count("*").alias("all_windows"), F.count_if(~F.col("exact")).alias("all_templates")
+    )
     return (
         runs.join(doc_values, "doc_id")
         .join(item_values, "item_id")
         .select("doc_id", "item_id", "item_places", pairs.alias("slots"))
         .where(consistent)
         # A window of the item counts once, however often the document repeats it.
-        .select("doc_id", "item_id", F.explode("item_places").alias("item_place"))
+        .select("doc_id", "item_id", F.explode("item_places").alias("window"))
         .distinct()
         .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("windows"))
+        .agg(F.count("*").alias("windows"), F.count_if(~F.col("window.exact")).alias("templates"))
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", (F.col("windows") / F.col("searched")).alias("share"))
+        .select("doc_id", "item_id", F.expr("greatest(windows / all_windows, try_divide(templates, all_templates))").alias("share"))
         .where(F.col("share") >= least_share)
     )
 
