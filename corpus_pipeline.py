@@ -37,9 +37,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents the mix takes, in training order, with the words taken from each."""
-    mix = mix_documents(docs).where("taken > 0").select("doc_id", "taken", "position")
-    return docs.join(mix, "doc_id").orderBy("position", "doc_id")
+    """The documents the mix takes, in training order: one row for each time, with the words taken then."""
+    mix = mix_documents(docs).select("doc_id", "size", F.col("taken").alias("all"), F.posexplode("positions").alias("pass", "position"))
+    taken = F.least("size", F.col("all") - F.col("pass") * F.col("size")).alias("taken")
+    return docs.join(mix.select("doc_id", taken, "position"), "doc_id").orderBy("position", "doc_id")
 
 
 STAGES = [

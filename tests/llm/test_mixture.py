@@ -47,6 +47,18 @@ def test_curriculum_brings_heavy_sources_first(spark):
     assert mean["a"] < 0.3 < mean["c"]
 
 
+def test_every_pass_has_its_position(spark):
+    rows = [(i, "one two three four", "a" if i < 500 else "b") for i in range(2000)]
+    docs = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for r in docs:
+        assert len(r.positions) == -(-r.taken // r.size) and r.positions == sorted(r.positions)
+        assert r.positions[:1] in ([], [r.position])
+    # Source a is taken twice; its demand falls from phase to phase as its schedule says.
+    times = [t for r in docs if r.doc_id < 500 for t in r.positions]
+    shares = [sum(k / 4 <= t < (k + 1) / 4 for t in times) / 1000 for k in range(4)]
+    assert len(times) == 1000 and all(abs(a - b) < 0.01 for a, b in zip(shares, (0.4, 0.3, 0.2, 0.1)))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, source string"
     got = mix_documents(spark.createDataFrame([(1, None, None), (2, "", "a"), (3, "w", None), (3, "w", None)], schema)).collect()

@@ -87,7 +87,10 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = corpus_pipeline.run(spark, folder)
     assert set(docs.columns) <= set(kept.columns)
-    assert 0.6 * docs.count() < kept.count() <= docs.count()
+    times = kept.groupBy("doc_id").count().collect()
+    assert 0.6 * docs.count() < len(times) <= docs.count()
+    # The mix takes more words than there are, so some documents come twice.
+    assert max(r["count"] for r in times) == 2
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0

@@ -63,12 +63,13 @@ def set_targets(sources: DataFrame, share: float, repeats: int) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2) -> DataFrame:
-    """doc_id, size, source_size, target, taken and position (0 to 1), sorted by position.
+    """doc_id, size, source_size, target, taken, position (0 to 1) and positions, sorted by position.
 
     ``taken`` counts the words that the mix takes from a document, repeats
     included: whole passes over the source, and in the last pass the documents
-    that come first in a fixed random order, the last one in part.  Documents
-    without words take none.  A null source is a source of its own; other
+    that come first in a fixed random order, the last one in part.
+    ``positions`` has one entry for each time that the document is taken, and
+    ``position`` is that of the first pass.  Documents without words take none.  A null source is a source of its own; other
     columns are ignored.  Every run gives the same result.
     """
     sizes = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
@@ -89,16 +90,21 @@ def mix_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2) -> Data
     passes = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     rest = words - passes * F.col("source_size")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-    # Demand up to the end of each phase, then the phase and the place in it where this document's first word is due.
-    due = F.when(words > 0, start / words).otherwise(1.0)
-    position = F.expr(
-        "case when due >= 1 then 1D else aggregate(phases, named_struct('left', due * sum, 'time', 0D), (done, w) ->"
+    # The share of the source's demand that comes before this document's first word, in each pass.
+    dues = F.when(words > 0, F.array(*[(start + F.col("source_size") * k) / words for k in range(repeats)])).otherwise(F.array(F.lit(1.0)))
+    # Demand up to the end of each phase, then the phase and the place in it where that word is due.
+    times = F.expr(
+        "transform(dues, due -> case when due >= 1 then 1D else aggregate(phases, named_struct('left', due * sum, 'time', 0D), (done, w) ->"
         " named_struct('left', greatest(0D, done.left - w), 'time', done.time + least(1D, greatest(0D, done.left) / w)),"
-        " done -> done.time / size(phases)) end"
+        " done -> done.time / size(phases)) end)"
     )
     return (
-        placed.withColumn("due", due).withColumn("sum", F.expr("aggregate(phases, 0D, (a, w) -> a + w)"))
-        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), position.alias("position"))
+        placed.withColumn("dues", dues).withColumn("sum", F.expr("aggregate(phases, 0D, (a, w) -> a + w)"))
+        .withColumn("times", times)
+        .select(
+            "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), F.get("times", F.lit(0)).alias("position"),
+            F.expr("filter(times, (t, k) -> `size` > 0 and dues[k] < 1)").alias("positions"),
+        )
         .orderBy("position", "doc_id")
     )
 
