@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from zapline.llm import similar_sets
 from zapline.llm.similar_sets import link_block, ngram_set, signatures, similar_documents
 
 
@@ -80,6 +81,29 @@ def test_block_asked_by_few_finds_their_links():
     assert links == [(1, 0)] and group[0] == group[1] != group[2]
 
 
+def test_no_task_holds_a_block_of_unlike_sets(spark, monkeypatch):
+    # Texts that share a long passage but are not similar, and some near copies among them.
+    rng, texts = random.Random(4), {}
+    passage = [f"p{i}" for i in range(400)]
+    for i in range(0, 240, 2):
+        words = passage + [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        texts[i], texts[i + 1] = " ".join(words), " ".join(words[:-rng.choice([2, 90])] + ["end"])
+    held = []
+
+    def compare(blocks, *rest):
+        sizes = Counter()
+        for r in blocks.collect():
+            sizes[r.block, r.chunk] += len(texts[r.set_id].split())
+        held.append(max(sizes.values()))
+        return plain_compare(blocks, *rest)
+
+    plain_compare = similar_sets._compare
+    monkeypatch.setattr(similar_sets, "_compare", compare)
+    monkeypatch.setattr(similar_sets, "CHUNK_NGRAMS", 10_000)
+    assert found(similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == brute_force(texts)
+    assert len(held) == 2 and max(held) < 4 * 10_000
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, " \t ", None), (4, "One two", "x"), (5, "one\nTWO", "x"), (6, "one", "y"), (6, "one", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

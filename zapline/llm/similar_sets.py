@@ -115,8 +115,9 @@ class CountTree:
 def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Links that join all similar sets of a block, and each set's group.
 
-    ``asks`` marks the sets to compare with all others.  Pairs that are
-    already joined through other sets are not compared again.
+    ``asks`` marks the sets to compare with those that do not ask, or with each
+    other if all ask.  Pairs that are already joined through other sets are not
+    compared again.
     """
     tree = CountTree(sets, percent)
     group, links = np.arange(len(sets)), []
@@ -124,9 +125,10 @@ def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[
     ends = np.cumsum(tree.sizes)
     own = [flat[e - n : e] for e, n in zip(ends, tree.sizes, strict=True)]
     mark = np.zeros(len(vocabulary), np.int64)
+    asked = ~asks | asks.all()
     for i in np.flatnonzero(asks):
         near = tree.candidates(i)
-        near = near[group[near] != group[i]]
+        near = near[asked[near] & (group[near] != group[i])]
         mark[own[i]] = 1
         while len(near):
             now, near = near[:FANOUT], near[FANOUT:]
@@ -162,6 +164,36 @@ def _compare(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
+def _pair_chunks(members: DataFrame, apart: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(block, set_id, chunk, asks) that brings every set apart from its block's first set together with all others.
+
+    The sets apart and the joined ones are dealt into chunks of their own.
+    Each chunk of sets apart meets itself and every other chunk once, in a
+    task that holds no more than these two.
+    """
+    sized = members.join(apart.withColumn("apart", F.lit(True)), ["block", "set_id"], "left").join(sizes, "set_id")
+    sized = sized.select("block", "set_id", "size", F.coalesce("apart", F.lit(False)).alias("apart"))
+    count = [F.ceil(F.sum(F.when(side, F.col("size"))) / CHUNK_NGRAMS).cast("int") for side in (F.col("apart"), ~F.col("apart"))]
+    counts = stored(
+        sized.groupBy("block").agg(count[0].alias("asking"), F.coalesce(count[1], F.lit(0)).alias("joined")).where("asking > 0"),
+        "chunk-counts",
+    )
+    # Chunks of sets apart have the numbers below ``asking``; those of joined sets follow.
+    own = F.expr("if(apart, pmod(xxhash64(set_id), asking), asking + pmod(xxhash64(set_id), greatest(joined, 1)))").cast("int")
+    pairs = F.expr(
+        "if(apart, transform(sequence(0, asking + joined - 1), k -> named_struct('low', least(own, k), 'high', greatest(own, k))),"
+        " transform(sequence(0, asking - 1), k -> named_struct('low', k, 'high', own)))"
+    )
+    return (
+        sized.join(counts, "block").withColumn("own", own)
+        .select("block", "set_id", "own", "asking", "joined", F.explode(pairs).alias("pair"))
+        .select(
+            "block", "set_id", (F.col("pair.low") * (F.col("asking") + F.col("joined")) + F.col("pair.high")).alias("chunk"),
+            (F.col("own") == F.col("pair.low")).alias("asks"),
+        )
+    )
+
+
 def similar_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -216,17 +248,10 @@ def similar_documents(
     compared = stored(_compare(blocks.drop("chunks"), texts, width, percent), "links")
     links = compared.where("b is not null").select("a", "b")
 
-    # In blocks of several chunks, sets apart from the first set also meet the other chunks.
     divided = blocks.where("chunks > 1")
     apart = compared.where("b is null").select("block", F.col("a").alias("set_id")).distinct()
-    asking = stored(
-        divided.select("block", "chunks").distinct().join(apart, "block")
-        .select("block", "set_id", F.explode(every).alias("chunk"), F.lit(True).alias("asks")),
-        "asking",
-    )
-    if not asking.isEmpty():
-        rest = divided.drop("chunks", "asks").join(asking, ["block", "set_id", "chunk"], "left_anti")
-        again = asking.unionByName(rest.withColumn("asks", F.lit(False)))
+    again = stored(_pair_chunks(divided.select("block", "set_id").distinct(), apart, sets.select("set_id", "size")), "chunk-pairs")
+    if not again.isEmpty():
         links = links.union(_compare(again, texts, width, percent).where("b is not null").select("a", "b"))
 
     groups = connected_components(links)
