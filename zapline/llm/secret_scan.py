@@ -87,8 +87,13 @@ def scan(docs: DataFrame, ledger_path: str, id_column: str = "doc_id", text_colu
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """``docs`` with every found span of ``text`` replaced by ``mark`` and ``n_chars`` counted anew."""
-    spans = found.where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
+    """``docs`` with every found span of ``text`` replaced by ``mark`` and ``n_chars`` counted anew.
+
+    Spans belong to an id and a content, so ids may repeat or be null.
+    """
+    spans = found.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob")).agg(
+        F.first("spans").alias("_spans")
+    )
     clean = F.expr(
         "aggregate(_spans, named_struct('out', '', 'at', 0), (done, s) -> case"
         " when s.end <= done.at then done"
@@ -97,7 +102,8 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "<secret>") -> DataFra
         " done -> concat(done.out, substring(text, done.at + 1)))"
     )
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
-    out = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(text_bytes(F.col("text")), 256) == F.col("_blob"))
+    out = docs.join(spans, same, "left").withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
