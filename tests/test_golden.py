@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import fixtures as fx
 from zapline.operators.ingest import accepted_events
 from zapline.operators.viewing import channel_exits, viewing_intervals
-from zapline.plans import duration, reach, schedule, sequences
+from zapline.plans import campaigns, duration, reach, schedule, sequences
 from zapline.plans.base import channel_category_bridge
 from zapline.sources.cells import load_subscribers
 
@@ -128,6 +128,24 @@ def test_worst_ads(data):
     assert only == [(1, "Cola", 3), (2, "Cars", 1), (3, "Soap", 1)]
 
 
+def test_slot_with_its_end_in_nanoseconds(spark, data):
+    slots = data["slots"].union(
+        spark.createDataFrame([(7, (fx.T0 + 3000) * 1000, (fx.T0 + 9000) * 10**6, 2, "Endless", "ads", None, None)], data["slots"].schema)
+    )
+    exits = channel_exits(data["intervals"])
+    # Exits from channel 2 after 3,000 ms: at 6,000, 3,500 and on the next day; the one at 3,000 is not inside.
+    got = {r.title: r.number_left for r in schedule.worst_titles(schedule.exits_in_slots(exits, slots)).collect()}
+    assert got == {"Cola": 3, "Match": 2, "Cars": 1, "Promo": 1, "Soap": 1, "Endless": 3}
+    per_slot = {r.row: (r.exits, r.boxes) for r in schedule.exits_per_slot(schedule.exits_in_slots(exits, slots)).collect()}
+    assert per_slot[7] == (3, 3)
+    # Boxes 1, 3 and 9 watched channel 2 after 3,000 ms.
+    assert {r.row: r.viewers for r in schedule.slot_audience(data["intervals"], slots).collect()}[7] == 3
+    assert {r.title: r.viewers for r in schedule.title_reach(data["intervals"], slots).collect()}["Endless"] == 3
+    frequency = [tuple(r) for r in campaigns.ad_exposure_frequency(data["intervals"], slots).collect()]
+    assert ("Endless", 1, 3) in frequency
+    assert campaigns.media_plan(data["intervals"], slots, picks=1).first().title == "Endless"
+
+
 def test_enumerate_and_pairs(data):
     seq = sequences.box_sequence_of(data["events"])
     ranks = {(r.box_id, r.line_no): r.rank for r in sequences.enumerate_box_events(seq).collect()}
@@ -148,6 +166,19 @@ def test_sessions(data):
     assert len(got) == 5
 
 
+def test_sessions_of_a_box_that_stamps_nanoseconds(spark):
+    times = [9 * 10**17, 9 * 10**17 + 1_800_000, 9 * 10**17 + 1_800_000 + 2_499_999]
+    events = [(1, "", str(i % 2), t, "f", i, None) for i, t in enumerate(times)]
+    schema = "box_id long, power string, channel string, timestamp long, source_file string, line_no long, received_at timestamp"
+    got = sorted(rows(sequences.viewing_sessions(spark.createDataFrame(events, schema))))
+    assert got == [(1, times[0], times[1], 2, 2, 2), (1, times[2], times[2], 1, 1, 1)]
+
+
+def test_days_of_a_timeline(data):
+    got = {(r.box_id, r.date): (r.first_rank, [e.channel for e in r.events]) for r in sequences.box_day_timelines(sequences.box_sequence_of(data["events"])).collect()}
+    assert got[3, D1] == (0, ["2"]) and got[3, D2] == (1, ["4", "5", ""])
+
+
 def test_load_subscribers(data):
     got = sorted(rows(load_subscribers(data["cells"])))
     assert got[0] == (1, "family", "basic", None)

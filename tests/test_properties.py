@@ -45,11 +45,14 @@ def test_box_sequence_matches_plain_order(spark, events, slice_ms):
     assert got == want
 
 
-slot = st.tuples(st.integers(1, 2), st.integers(0, 60), st.integers(-3, 30))
+# Ends may be given in the wrong unit, so some slots last for centuries.
+lengths = st.one_of(st.integers(-3, 30), st.sampled_from([10**6, 10**15, 2**63 - 61]))
+slot = st.tuples(st.integers(1, 2), st.integers(0, 60), lengths)
+far = st.one_of(st.integers(-5, 100), st.sampled_from([10**14, 2**63 - 1, -(2**63)]))
 
 
 @SETTINGS
-@given(st.lists(slot, max_size=10), st.lists(st.tuples(st.integers(1, 2), st.integers(-5, 100)), max_size=15))
+@given(st.lists(slot, max_size=10), st.lists(st.tuples(st.integers(1, 2), far), max_size=15))
 def test_points_in_slots_matches_brute_force(spark, slots, points):
     srows = [(i, ch, s, s + length, f"t{i}", "show") for i, (ch, s, length) in enumerate(slots)]
     sdf = spark.createDataFrame(srows, "row long, channel_number long, start_timestamp long, end_timestamp long, title string, type string")
@@ -64,7 +67,7 @@ def test_points_in_slots_matches_brute_force(spark, slots, points):
 @SETTINGS
 @given(
     st.lists(slot, max_size=10),
-    st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 80), st.integers(-2, 120)), max_size=12),
+    st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 80), st.one_of(st.integers(-2, 120), st.just(10**16))), max_size=12),
 )
 def test_spans_over_slots_matches_brute_force(spark, slots, spans):
     srows = [(i, ch, s, s + length) for i, (ch, s, length) in enumerate(slots)]

@@ -68,3 +68,18 @@ def test_each_report_is_stored_alone_from_a_plain_text_log(spark, data_root, tmp
         assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(want)
         with pytest.raises(AnalysisException):
             reports.store_report(spark, report, text_log, folder, str(tmp_path / "results"))
+
+
+def test_published_reports_are_stored_and_returned(spark, written, tmp_path):
+    tables, *_ = written
+    report = reach.run_top_channels(spark, tables)
+    rows = reports.publish(report, "top_channels", str(tmp_path / "results"))
+    assert rows.orderBy("rank").collect() == report.orderBy("rank").collect()
+    assert lines(spark, str(tmp_path / "results" / "top10channels")) == sorted(f"{r.name}\t{r.viewers}" for r in rows.collect())
+
+
+@pytest.mark.parametrize("name", list(RESULT_FOLDERS))
+def test_each_report_leaves_its_results_folder(spark, written, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(reports, "scratch_dir", lambda spark, kind: str(tmp_path / kind))
+    rows = getattr(reports, f"run_{name}")(spark, written[0])
+    assert spark.read.text(str(tmp_path / "results" / RESULT_FOLDERS[name])).count() == rows.count() > 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ingest import accepted_events
 from ..operators.viewing import channel_exits, viewing_intervals
-from ..session import scratch_dir
+from ..session import scratch_dir, stored
 from ..sources.tables import TableFolder
 from ..sources.text_sink import write_tsv
 from . import duration, reach, schedule
@@ -101,6 +101,48 @@ def run_all(spark: SparkSession, tables_folder: str, results_folder: str, work_f
     return written
 
 
+def publish(report: DataFrame, name: str, results_folder: str) -> DataFrame:
+    """Store a finished report as text in its folder under ``results_folder``, and return its rows.
+
+    The report is computed once; ranks are not part of the text.
+    """
+    rows = stored(report, name)
+    write_tsv(rows.drop("rank"), _join(results_folder, RESULT_FOLDERS[name]))
+    return rows
+
+
+def run_ads_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(schedule.run_ads_per_channel(spark, folder), "ads_per_channel", scratch_dir(spark, "results"))
+
+
+def run_audience_per_family_group(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(reach.run_audience_per_family_group(spark, folder), "audience_per_family_group", scratch_dir(spark, "results"))
+
+
+def run_audience_per_client_type(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(reach.run_audience_per_client_type(spark, folder), "audience_per_client_type", scratch_dir(spark, "results"))
+
+
+def run_top_channels(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(reach.run_top_channels(spark, folder), "top_channels", scratch_dir(spark, "results"))
+
+
+def run_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(reach.run_top_categories(spark, folder), "top_categories", scratch_dir(spark, "results"))
+
+
+def run_avg_duration_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(duration.run_avg_duration_by_channel(spark, folder), "avg_duration_by_channel", scratch_dir(spark, "results"))
+
+
+def run_avg_duration_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(duration.run_avg_duration_by_category(spark, folder), "avg_duration_by_category", scratch_dir(spark, "results"))
+
+
+def run_worst_ads(spark: SparkSession, folder: str) -> DataFrame:
+    return publish(schedule.run_worst_ads(spark, folder), "worst_ads", scratch_dir(spark, "results"))
+
+
 def run_run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Runs every report into a fresh folder and lists (report, folder, lines) read back."""
     base = scratch_dir(spark, "reports")
