@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .rows import read_documents
 
-#: Private-use characters stand for a name, a number and a unit.
-NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
+#: Private-use characters stand for a name, a number and a unit; AFTER follows them in order.
+NAME, NUMBER, UNIT, AFTER = "\ue001", "\ue002", "\ue003", "\ue004"
 #: Units that may follow a number.
 UNITS = (
     "mm|cm|km|m|mi|ft|in|mg|kg|g|lb|oz|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?|"
@@ -30,64 +30,78 @@ PLAIN_WORDS = 5
 FILTER_SLOTS = 1 << 20
 
 
-def marked_text(text: Column) -> Column:
-    """The words of a text in lower case, one space apart; names, numbers and units follow a placeholder.
+def template_words(text: Column) -> Column:
+    """The words of a text in lower case; names, numbers and units have their placeholder before them.
 
     A capitalised word is a name unless it begins a sentence.
     """
-    text = F.regexp_replace(text, r"(?<=[\p{L},;]\s)(\p{Lu}\p{L}*)", NAME + "$1")
-    text = F.regexp_replace(text, rf"(?<=\p{{N}}) ?({UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)", NUMBER + "$1")
-    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}.,]+|[.,](?!\p{{N}})", " ")
-    return F.lower(F.trim(text))
-
-
-def _words(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, words, plain): the template words of each text, and the same words as they are."""
-    marks = f"{NAME}{NUMBER}{UNIT}"
-    return texts.select(*keys, marked_text(F.col("text")).alias("marked")).select(
-        *keys,
-        F.split(F.regexp_replace("marked", f"([{marks}])[^ ]*", "$1"), " +").alias("words"),
-        F.split(F.translate("marked", marks, ""), " +").alias("plain"),
-    )
+    # Each pattern begins with the character it looks for, so that most places of a text fail at once.
+    text = F.regexp_replace(text, r"(\p{Lu}(?<=[\p{L},;]\s.)\p{L}*)", NAME + "$1")
+    text = F.regexp_replace(text, rf"(\p{{N}}) ?({UNITS})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
+    text = F.regexp_replace(text, r"(\p{N}(?<![\p{L}\p{N}].)\p{N}*(?:[.,]\p{N}+)*)", NUMBER + "$1")
+    between = rf"(?:[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}.,]|[.,](?!\p{{N}}))+"
+    return F.array_remove(F.split(F.lower(text), between), "")
+
 
+def _numbered(texts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, words, numbers): template words, and a number for each in which placeholders stand for all values."""
+    number = f"transform(words, w -> xxhash64(if(w >= '{NAME}' and w < '{AFTER}', left(w, 1), w)))"
+    return texts.select(*keys, template_words(F.col("text")).alias("words")).select(*keys, "words", F.expr(number).alias("numbers"))
 
-def _exact(width: int) -> str:
-    """The hash of the words from place ``i`` (1 is the first) with their values."""
-    return f"xxhash64(slice(plain, i, {width}), 'exact')"
+
+def _template(width: int) -> str:
+    """The hash of the template words from place ``at``."""
+    return f"xxhash64({', '.join(f'get(numbers, at + {k})' for k in range(width))})"
 
 
 def _is_exact(width: int) -> str:
-    placeholders = f"array_remove(array_remove(array_remove(slice(words, i, {width}), '{NAME}'), '{NUMBER}'), '{UNIT}')"
-    return f"size({placeholders}) < {PLAIN_WORDS}"
+    """Whether a window has too few plain words for a template."""
+    return f"size(filter(slice(words, at + 1, {width}), w -> w < '{NAME}' or w >= '{AFTER}')) < {PLAIN_WORDS}"
 
 
-def _hash(width: int) -> str:
-    return f"if({_is_exact(width)}, {_exact(width)}, xxhash64(slice(words, i, {width})))"
+def _exact(length: str) -> str:
+    """The hash of the words from place ``at`` with their values."""
+    return f"xxhash64(translate(array_join(slice(words, at + 1, {length}), ' '), '{NAME}{NUMBER}{UNIT}', ''), 'exact')"
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """(item_id, item_place, length, hash, exact) of every window to search for; a short item is one window."""
+    """(item_id, item_place, length, template, hash, exact) of every window to search for; a short item is one window.
+
+    ``template`` is the hash of the template words, and ``hash`` the one that
+    has to match: with values where ``exact`` is true.
+    """
     # The word before an item in a document decides whether the item's first word is a name or a unit there.
     before = F.explode(F.array(F.lit(""), F.lit("a "), F.lit("1 "))).alias("before")
     placed = items.select("item_id", "text", before).select(
         "item_id", F.concat("before", F.trim("text")).alias("text"), F.when(F.col("before") == "", 0).otherwise(1).alias("added")
     )
-    words = _words(placed, "item_id", "added").where("get(plain, added) <> ''")
-    long = words.where(F.size("words") - F.col("added") >= width).select(
-        "item_id", "added",
-        F.expr(
-            f"inline(transform(sequence(1, size(words) - {width} + 1), i -> named_struct('item_place', i - 1 - added,"
-            f" 'length', {width}, 'hash', {_hash(width)}, 'exact', {_is_exact(width)})))"
-        ),
-    ).where("item_place = 0 or added = 0")
-    short = words.where((F.size("words") < width) & (F.col("added") == 0)).select(
-        "item_id", "added", F.lit(0).alias("item_place"), F.size("words").alias("length"),
-        F.expr("xxhash64(plain, 'exact')").alias("hash"), F.lit(True).alias("exact"),
-    )
+    words = _numbered(placed, "item_id", "added").withColumn("length", F.least(F.size("words") - F.col("added"), F.lit(width)))
+    places = F.explode(F.sequence(F.col("added"), F.size("words") - F.col("length"))).alias("at")
+    windows = words.where("length > 0").select("*", places).where("at = added or added = 0")
+    template = F.expr(f"case length {' '.join(f'when {k} then {_template(k)}' for k in range(1, width + 1))} end")
+    exact = F.expr(f"length < {width} or {_is_exact(width)}")
+    found = windows.select("item_id", (F.col("at") - F.col("added")).alias("item_place"), "length", template.alias("template"),
+                           F.when(exact, F.expr(_exact("length"))).otherwise(template).alias("hash"), exact.alias("exact"))
     # A window that is a template after any word counts as one.
     same = Window.partitionBy("item_id", "item_place")
-    return long.union(short).select("item_id", "item_place", "length", "hash", F.min("exact").over(same).alias("exact")).distinct()
+    return found.withColumn("exact", F.min("exact").over(same)).distinct()
+
+
+def _doc_windows(docs: DataFrame, searched: DataFrame, width: int) -> DataFrame:
+    """(doc_id, place, hash) of the documents' windows that may be among those searched for."""
+    slot = F.pmod(F.col("template"), F.lit(FILTER_SLOTS)).cast("int").alias("slot")
+    # At most FILTER_SLOTS integers, whatever the benchmark's size, so it may go to every executor.
+    slots = F.broadcast(searched.select(slot).distinct())
+    lengths = [r.length for r in searched.where(F.col("length") < width).select("length").distinct().collect()]
+    places = _numbered(docs, "doc_id").select("doc_id", "words", "numbers", F.posexplode("numbers").alias("at", "number"))
+    hashed = places.select("doc_id", "words", "at", F.lit(width).alias("length"), F.expr(_template(width)).alias("template"))
+    if lengths:
+        shorter = F.inline(F.array(*[F.struct(F.lit(k).alias("length"), F.expr(_template(k)).alias("template")) for k in [width, *lengths]]))
+        hashed = places.select("doc_id", "words", "at", shorter)
+    # Only windows that pass the filter are looked at with their values.
+    near = hashed.withColumn("slot", slot).join(slots, "slot", "left_semi")
+    key = F.expr(f"if(length < {width} or {_is_exact(width)}, {_exact('length')}, template)")
+    return near.select("doc_id", F.col("at").alias("place"), key.alias("hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5) -> DataFrame:
@@ -102,15 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates(["item_id"])
     searched = stored(_item_windows(items, width), "item-windows")
-    slot = F.pmod(F.col("hash"), F.lit(FILTER_SLOTS)).cast("int")
-    # At most FILTER_SLOTS integers, whatever the benchmark's size, so it may go to every executor.
-    slots = searched.select(slot.alias("slot")).distinct()
-    # Under ``width`` different lengths; the windows of each length follow those of the one before.
-    lengths = [r.length for r in searched.where(F.col("length") < width).select("length").distinct().collect()]
-    hashes = [f"transform(sequence(1, size(words)), i -> {h})" for h in (_hash(width), *map(_exact, lengths))]
-    windows = _words(docs, "doc_id").select("doc_id", F.size("words").alias("size"), F.posexplode(F.expr(f"concat({', '.join(hashes)})")).alias("at", "hash"))
-    near = windows.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    hits = near.join(searched, "hash").select("doc_id", "item_id", (F.col("at") % F.col("size")).alias("place"), "item_place", "length", "exact")
+    hits = _doc_windows(docs, searched, width).join(searched, "hash").select("doc_id", "item_id", "place", "item_place", "length", "exact")
     # Windows that keep the same distance belong to one stretch of text.
     runs = stored(
         hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
@@ -120,9 +126,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
         "leak-runs",
     )
     doc_values = docs.join(runs.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", F.split(marked_text(F.col("text")), " +").alias("doc_words")
+        "doc_id", template_words(F.col("text")).alias("doc_words")
     )
-    item_values = items.select("item_id", F.split(marked_text(F.col("text")), " +").alias("item_words"))
+    item_values = items.select("item_id", template_words(F.col("text")).alias("item_words"))
     pairs = F.expr(
         "filter(zip_with(slice(item_words, start + 1, end - start), slice(doc_words, start + shift + 1, end - start),"
         f" (i, d) -> named_struct('i', i, 'd', d)), p -> p.i rlike '^[{NAME}{NUMBER}{UNIT}]')"

@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..session import stored
 from .components import connected_components
@@ -28,6 +30,8 @@ CLASS_RATIO = 1.5
 DEALS = 4
 #: Coordinates of a point, and entries of a tree node.
 GROUPS, FANOUT = 64, 16
+#: Size of the filter that keeps texts without a block from being shuffled, in words of 64 bits.
+FILTER_WORDS = 1 << 18
 #: A block with more n-grams than this is compared in chunks.
 CHUNK_NGRAMS = 2_000_000
 
@@ -99,7 +103,12 @@ class CountTree:
             starts = np.arange(0, len(corner), FANOUT)
             self.levels.append((np.maximum.reduceat(corner, starts), np.minimum.reduceat(least, starts)))
 
-    def candidates(self, i: int) -> np.ndarray:
+    def candidates(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that may be similar to set ``i``."""
+        if FANOUT * len(others) < len(self.sizes):
+            # The tree would be full of sets that no longer matter.
+            bound = np.minimum(self.points[others], self.points[i]).sum(axis=1)
+            return others[bound * (100 + self.percent) >= self.percent * (self.sizes[i] + self.sizes[others])]
         nodes = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             corner, least = self.levels[depth]
@@ -109,7 +118,7 @@ class CountTree:
             if depth:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(self.levels[depth - 1][0])]
-        return self.order[nodes]
+        return np.intersect1d(self.order[nodes], others, assume_unique=True)
 
 
 def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -121,14 +130,17 @@ def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[
     """
     tree = CountTree(sets, percent)
     group, links = np.arange(len(sets)), []
+    joined = [[i] for i in range(len(sets))]
     vocabulary, flat = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(tree.sizes)
     own = [flat[e - n : e] for e, n in zip(ends, tree.sizes, strict=True)]
     mark = np.zeros(len(vocabulary), np.int64)
     asked = ~asks | asks.all()
     for i in np.flatnonzero(asks):
-        near = tree.candidates(i)
-        near = near[asked[near] & (group[near] != group[i])]
+        others = np.flatnonzero(asked & (group != group[i]))
+        if not len(others):
+            continue
+        near = tree.candidates(i, others)
         mark[own[i]] = 1
         while len(near):
             now, near = near[:FANOUT], near[FANOUT:]
@@ -136,12 +148,36 @@ def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[
             for j in now[100 * both >= percent * (tree.sizes[now] + tree.sizes[i] - both)]:
                 if group[j] != group[i]:
                     links.append((int(i), int(j)))
-                    group[group == group[j]] = group[i]
+                    # The smaller group takes the larger one's name.
+                    small, large = sorted((group[i], group[j]), key=lambda g: len(joined[g]))
+                    group[joined[small]] = large
+                    joined[large] += joined[small]
             near = near[group[near] != group[i]]
         mark[own[i]] = 0
     return links, group
 
 
+def _texts_in(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The texts whose sets are in blocks, and a few others.
+
+    The sets' ids mark slots of a bit field of fixed size.  If there are very
+    many sets, it fills up and lets more texts pass, but never loses one.
+    """
+    slot = F.pmod(F.xxhash64("set_id"), F.lit(64 * FILTER_WORDS))
+    words = blocks.select(slot.alias("slot")).selectExpr("slot div 64 as at", "shiftleft(1L, cast(slot % 64 as int)) as bit")
+    # At most FILTER_WORDS rows of two numbers.
+    rows = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    field = np.zeros(FILTER_WORDS, np.int64)
+    field[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(field)
+
+    def passes(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return texts.where(F.pandas_udf(passes, BooleanType())(slot))
+
+
 def _compare(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) found in each (block, chunk); rows without b name sets not yet joined to the block's first set."""
     target = pa.schema([("block", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
@@ -158,7 +194,7 @@ def _compare(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                                     [pa.array([], t.type) for t in target], schema=target)
 
     return (
-        blocks.join(texts, "set_id")
+        blocks.join(_texts_in(texts, blocks), "set_id")
         .groupBy("block", "chunk")
         .applyInArrow(run, "block long, a long, b long")
     )
@@ -203,8 +239,8 @@ def similar_documents(
     link when their n-gram sets have at least ``percent`` per cent Jaccard
     similarity.  Returns id, n_shingles and component_id, the smallest id that
     links reach from the document.  Null and empty texts have an empty set and
-    link with nothing; texts under ``width`` words are one n-gram.  Rows with a
-    null id are dropped; other columns are ignored; an empty table gives an
+    link with nothing; texts under ``width`` words are one n-gram.  Ids are whole
+    numbers; rows with a null id are dropped; other columns are ignored; an empty table gives an
     empty one.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("set_id"), text_bytes(F.col(text_column)).alias("text")).where(
