@@ -1,7 +1,8 @@
 import random
 import re
+import time
 
-from zapline.llm.license_notices import NOTICES, PHRASES, find_licenses
+from zapline.llm.license_notices import NOTICES, PHRASES, examine, find_licenses
 
 
 def test_exact_names_equal_a_plain_search(spark):
@@ -32,6 +33,29 @@ def test_notices_with_spelling_errors(spark):
         assert any(n.label == label and abs(n.first_word - 3) <= 1 for n in got[i].notices)
 
 
+def plain_notices(words: list[str]) -> set[tuple[str, int, int]]:
+    """(label, first word, end word) of each notice without errors."""
+    found = set()
+    for notice, label in NOTICES.items():
+        size = len(notice.split())
+        found |= {(label, k, k + size) for k in range(len(words)) if words[k : k + size] == notice.split()}
+    return found
+
+
+def test_neighbouring_notices_are_all_found():
+    rng, notices = random.Random(3), list(NOTICES)
+    for _ in range(200):
+        text = " ".join(rng.choice([rng.choice(notices), notices[0], "some other words"]) for _ in range(rng.randrange(1, 9)))
+        got = {(s["label"], s["first_word"], s["end_word"]) for s in examine(text.encode())[-1] if not s["errors"]}
+        assert got == plain_notices(text.split())
+
+
+def test_long_text_full_of_names_and_notices():
+    start = time.process_time()
+    text = ("cc by mit license " * 50 + next(iter(NOTICES)) + " ").encode() * 10_000
+    assert examine(text)[1] == 1_000_000 and time.process_time() - start < 30
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "... !", None), (4, "nothing of the kind " * 20000, "c"), (4, "mit license", "c")]
     got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, labels string")).collect()

@@ -30,6 +30,23 @@ def test_each_rule():
     assert line_fault("a long line that just stops in the middle of") == "punctuation"
 
 
+# Sentences invented for the test.
+@pytest.mark.parametrize(
+    "line",
+    [
+        "She kept the catalog in a drawer near the window.", "He looked at the design in the museum.", "The cookie was still warm.",
+        "They sign in ink, never in pencil.", "यह एक साधारण वाक्य है।", "هل هذا سؤال عادي؟", "她说：“明天见。”",
+    ],
+)
+def test_prose_passes(line):
+    assert line_fault(line) is None
+
+
+@pytest.mark.parametrize("line", ["Sign in or register.", "Read more.", "© 2020 Site. All rights reserved.", "By using the site you accept our terms of use and privacy policy."])
+def test_boilerplate_fails(line):
+    assert line_fault(line) == "boilerplate"
+
+
 def test_verdicts(spark):
     prose = " ".join(f"word{i}" for i in range(30)) + "."
     rows = [(1, prose, 0), (2, prose + "\nHome\nAbout", 0), (3, "short.", 0), (4, None, 0), (5, "", None), (6, prose[:-1], 0), (1, prose, 0)]

@@ -148,7 +148,8 @@ def add_fingerprints(df: DataFrame, columns: Mapping[str, str], ranks: np.ndarra
     passed = df.select(*kept, *[text_bytes(F.col(c)).alias(c) for c in columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A thousand rows at a time, since several whole texts of each row are held at once.
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             texts = [batch[len(kept) + k].to_pylist() for k in range(len(columns))]
             # A text that stands in several places of the batch is worked on once.
             different = list(dict.fromkeys(t for column in texts for t in column))

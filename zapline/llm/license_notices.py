@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ _FOLD = bytes(
 @dataclass(frozen=True)
 class Notice:
     label: str
+    text: bytes
     size: int
     errors: int
     pieces: list[tuple[int, bytes]]
@@ -56,7 +58,13 @@ class Notice:
         errors = len(text) // CHARS_PER_ERROR
         cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
         pieces = [(a, text[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
-        return cls(label, len(text), errors, pieces, regex.compile(f"(?b)(?:{text}){{e<={errors}}}".encode()))
+        return cls(label, text.encode(), len(text), errors, pieces, regex.compile(f"(?b)(?:{text}){{e<={errors}}}".encode()))
+
+    def may_match(self, text: bytes) -> bool:
+        """An error changes three of the notice's triples of characters at most; the others have to be there."""
+        triples = {text[k : k + 3] for k in range(len(text) - 2)}
+        missing = sum(self.text[k : k + 3] not in triples for k in range(self.size - 2))
+        return missing <= 3 * self.errors
 
 
 _NOTICES = [Notice.of(text, label) for text, label in NOTICES.items()]
@@ -78,9 +86,16 @@ def find_notices(text: bytes) -> list[tuple[str, int, int, int]]:
         done = 0
         for start in starts:
             end = start + notice.size + 3 * notice.errors
-            if start >= done and (match := notice.pattern.search(text, start, end)):
+            # A start that reaches back into the notice before may still belong to the next one.
+            if end <= done + notice.size - notice.errors:
+                continue
+            if (exact := text.find(notice.text, max(start, done), end)) >= 0:
+                found.append((notice.label, exact, exact + notice.size, 0))
+            elif notice.may_match(text[max(start, done) : end]) and (match := notice.pattern.search(text, max(start, done), end)):
                 found.append((notice.label, match.start(), match.end(), sum(match.fuzzy_counts)))
-                done = match.end()
+            else:
+                continue
+            done = found[-1][2]
     return found
 
 
@@ -88,11 +103,15 @@ def examine(data: bytes) -> tuple[int, int, int | None, int | None, str, str, fl
     """Word count, exact names, labels, score and notice spans of a text."""
     words = data.translate(_FOLD).split()
     text = b" " + b" ".join(words) + b" "
-    base = [(text.count(b" ", 0, at), label) for name, label in PHRASES.items() for at in _places(text, f" {name} ".encode())]
+    # The number of a word is that of the spaces before it.
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    places = [(at, label) for name, label in PHRASES.items() for at in _places(text, f" {name} ".encode())]
+    base = list(zip(np.searchsorted(spaces, [at for at, _ in places]).tolist(), [label for _, label in places]))
     notices = find_notices(text)
+    edges = np.searchsorted(spaces, [(start + 1, end) for _, start, end, _ in notices]).tolist()
     spans = [
-        {"label": label, "first_word": text.count(b" ", 0, start + 1) - 1, "end_word": text.count(b" ", 0, end), "errors": errors}
-        for label, start, end, errors in notices
+        {"label": label, "first_word": first - 1, "end_word": last, "errors": errors}
+        for (label, _, _, errors), (first, last) in zip(notices, edges)
     ]
     certain = max([1 - errors / (end - start) for _, start, end, errors in notices], default=0.0)
     starts = [word for word, _ in base]

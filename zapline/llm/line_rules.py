@@ -17,10 +17,14 @@ from .rows import hash_words, map_columns, read_documents, text_bytes, window_ha
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
-CLOSING = re.compile(r"""[.!?:;…。！？]["'”’»)\]]*$""")
+#: Marks that end a sentence in any script, and quotes or brackets after them.
+CLOSING = re.compile(r"""[.!?:;…。．！？｡؟۔؛।॥։።၊။။።᙮᠃᠉‼⁇⁈⁉]["'”’»›)\]」』》]*$""")
+#: Notices that no prose contains.
+NOTICE = re.compile(r"\b(?:all rights reserved|lorem ipsum|skip to (?:main )?content|enable javascript|powered by \w+$)\b|^we use cookies\b", re.IGNORECASE)
+#: Words of buttons and notices; a line needs two different ones, or to be little else.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|sign (in|up)|log ?in|subscribe|click here"
-    r"|share (this|on)|read more|skip to (main )?content|powered by|lorem ipsum",
+    r"\b(?:accept|click here|cookies?|log ?in|privacy policy|read more|register|share (?:this|on)|sign (?:in|up)|subscribe"
+    r"|terms of (?:use|service))\b",
     re.IGNORECASE,
 )
 #: Shorter lines without closing punctuation are menu entries or captions.
@@ -29,6 +33,13 @@ MENU_WORDS = 6
 MOST_SYMBOLS, MOST_CAPITALS = 0.1, 0.6
 
 
+def _is_boilerplate(line: str, words: int) -> bool:
+    if NOTICE.search(line):
+        return True
+    marks = {m.lower() for m in BOILERPLATE.findall(line)}
+    return len(marks) > 1 or bool(marks) and words <= MENU_WORDS and 2 * sum(len(m.split()) for m in marks) >= words
+
+
 def line_fault(line: str) -> str | None:
     """The first rule that a line with words breaks, if any."""
     words = line.split()
@@ -38,7 +49,7 @@ def line_fault(line: str) -> str | None:
     letters = sum(map(str.isalpha, solid)) if solid.upper() == solid else 0
     if len(words) >= MENU_WORDS and letters > MOST_CAPITALS * len(solid):
         return "capitals"
-    if len(words) <= 3 * MENU_WORDS and BOILERPLATE.search(line):
+    if len(words) <= 3 * MENU_WORDS and _is_boilerplate(line, len(words)):
         return "boilerplate"
     if not CLOSING.search(line.rstrip()):
         return "menu" if len(words) < MENU_WORDS else "punctuation"

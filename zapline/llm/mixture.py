@@ -69,8 +69,9 @@ def mix_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2) -> Data
     included: whole passes over the source, and in the last pass the documents
     that come first in a fixed random order, the last one in part.
     ``positions`` has one entry for each time that the document is taken, and
-    ``position`` is that of the first pass.  Documents without words take none.  A null source is a source of its own; other
-    columns are ignored.  Every run gives the same result.
+    ``position`` is that of the first pass.  Documents without words take none.
+    A null source is a source of its own; other columns are ignored.  Every run
+    gives the same result, also where ids repeat.
     """
     sizes = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     targets = stored(set_targets(weigh_sources(sizes), share, repeats), "targets")
@@ -81,7 +82,7 @@ def mix_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2) -> Data
         F.col("source").alias("_source"), F.col("piece").alias("_piece"),
         F.coalesce(F.sum("piece_size").over(earlier), F.lit(0)).alias("piece_start"),
     ).join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
-    inside = Window.partitionBy("source", "piece").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "piece").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = laid.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("_piece"))
     )

@@ -29,12 +29,13 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SURROUNDINGS = set("aside button dialog footer form menu nav".split())
-#: Words in class, id and role attributes that mark surroundings.
+#: Words at the start or end of class, id and role names that mark surroundings, unless one of the others is in the name.
 MARKS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+UNMARKED = set("free has hide no not with without".split())
 
 #: Blocks of typical pages: words, share in links, both of the block before and of the block after,
 #: whether it stands in marked surroundings, whether in an article element, and whether it is main text.
@@ -54,16 +55,40 @@ LABELLED = """
  14 0.6   90 0.0   40 0.0   0 1   1
   3 1.0   40 0.0   30 0.0   0 1   1
   5 0.0    0 0.0    0 0.0   0 1   1
+  3 0.0    1 0.0    9 0.0   0 1   1
+  4 0.0    0 0.0    0 0.0   0 1   1
+ 25 0.0    3 1.0    2 1.0   0 1   1
+  9 0.0    2 1.0    1 1.0   0 1   1
+  2 0.0   30 0.8    3 1.0   0 1   1
+ 15 0.9    4 0.0    2 1.0   0 1   1
+  4 1.0    2 1.0   40 0.0   0 1   1
  70 0.0    0 0.0   80 0.0   0 0   1
  80 0.1   70 0.0   50 0.0   0 0   1
  12 0.0   80 0.1   60 0.0   0 0   1
  30 0.0    5 0.0    4 0.0   0 0   1
   7 0.0    3 1.0   65 0.0   0 0   1
+  2 0.0    1 1.0   30 0.0   0 0   1
+  5 0.0   12 1.0   45 0.0   0 0   1
+ 50 0.0   60 0.0    2 1.0   0 0   1
+ 15 0.0   40 0.1    4 1.0   0 0   1
+ 20 0.1   35 0.0    1 1.0   0 1   1
+ 35 0.0   30 0.0   12 0.8   0 1   1
+ 35 0.0   30 0.0   14 0.7   0 0   1
+ 38 0.0    2 0.0   15 0.7   0 0   1
+ 14 0.7   35 0.0   30 0.0   0 0   1
+ 14 0.8   38 0.0   38 0.0   0 0   1
+ 20 0.9   45 0.1   60 0.0   0 0   1
+ 12 0.8   35 0.0   30 0.0   0 1   1
   9 0.0   70 0.0   66 0.1   0 0   1
   3 1.0    2 1.0    4 1.0   0 0   0
+  2 1.0    1 1.0   70 0.0   0 0   0
+  1 1.0    2 1.0    3 0.0   0 0   0
+  1 1.0    0 0.0    2 1.0   0 0   0
+  2 1.0   60 0.0    1 1.0   0 0   0
+  2 1.0    1 1.0    0 0.0   0 0   0
   8 0.9    3 1.0    6 1.0   0 0   0
  25 0.8    4 1.0   30 0.7   0 0   0
- 40 0.7   60 0.0    3 1.0   0 0   0
+ 40 0.9   60 0.0    3 1.0   0 0   0
   4 0.0    2 1.0    3 1.0   0 0   0
   2 0.0    3 0.0    1 1.0   0 0   0
   3 0.5    4 1.0    0 0.0   0 0   0
@@ -99,23 +124,46 @@ def _trained() -> DecisionTree:
     return DecisionTree(table[:, :-1], table[:, -1])
 
 
+def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element looks like surroundings by its tag or names."""
+    if tag in SURROUNDINGS or tag == "header" and not in_article:
+        return True
+    if tag in ("html", "body", "article", "main"):
+        return False
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split()
+    parts = [re.split(r"[\W_]+", name) for name in names]
+    return any((p[0] in MARKS or p[-1] in MARKS) and UNMARKED.isdisjoint(p) for p in parts)
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, words in links, in marked surroundings, in an article) of each block of text."""
-    blocks, parts, open_tags, links = [], [], [], 0
+    """(text, words, words in links, in marked surroundings, in an article) of each block of text.
+
+    Names mark nothing that holds the page's article: a wrapper may be called
+    after its sidebar, and a form may span the whole page.
+    """
+    blocks, parts, links = [], [], 0
+    # Elements as (tag, element around it, in an article), and whether each is marked itself; 0 is the page.
+    elements, marks = [("", 0, False)], [False]
+    open_tags, places, found_article = [0], {}, False
 
     def finish() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            marked = any(mark for _, mark in open_tags)
-            blocks.append((text, len(text.split()), links, marked, any(tag == "article" for tag, _ in open_tags)))
+            blocks.append((text, len(text.split()), links, open_tags[-1]))
         parts.clear()
         links = 0
 
+    def close(at: int) -> None:
+        """Close the element at a place, and with it what was left open inside."""
+        for element in reversed(open_tags[at:]):
+            places[elements[element][0]].pop()
+        del open_tags[at:]
+
     for token in _TOKENS.finditer(page):
         if token["text"]:
             parts.append(token["text"])
-            if any(tag == "a" for tag, _ in open_tags[-3:]):
+            if any(elements[e][0] == "a" for e in open_tags[-3:]):
                 links += len(token["text"].split())
             continue
         tag = (token["tag"] or "").lower()
@@ -126,19 +174,26 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         elif tag in ("br", "img"):
             parts.append(" ")
         if token["close"]:
-            # Closing a tag closes what was left open inside it; one that was never opened closes nothing.
-            at = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
-            if at is not None:
-                del open_tags[at:]
+            if places.get(tag):
+                close(places[tag][-1])
         elif tag not in VOID and not token["rest"].endswith("/"):
-            if tag in ("p", "li") and open_tags and any(t == tag for t, _ in open_tags[-4:]):
-                del open_tags[max(k for k, (t, _) in enumerate(open_tags) if t == tag) :]
-            names = " ".join("".join(m) for m in _NAMES.findall(token["rest"])).lower()
-            header = tag == "header" and not any(t == "article" for t, _ in open_tags)
-            marked = tag in SURROUNDINGS or header or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(re.split(r"[\W_]+", names)))
-            open_tags.append((tag, marked))
+            if tag in ("p", "li") and places.get(tag) and places[tag][-1] >= len(open_tags) - 4:
+                close(places[tag][-1])
+            if tag in ("article", "main") and not found_article:
+                found_article = True
+                for element in open_tags:
+                    marks[element] = elements[element][0] in SURROUNDINGS - {"form"}
+            around = open_tags[-1]
+            inside = elements[around][2]
+            places.setdefault(tag, []).append(len(open_tags))
+            open_tags.append(len(elements))
+            elements.append((tag, around, inside or tag == "article"))
+            marks.append(_is_marked(tag, token["rest"], inside))
     finish()
-    return blocks
+    # An element stands after the one around it, so one pass hands the marks down.
+    for element, (_, around, _) in enumerate(elements):
+        marks[element] = marks[element] or marks[around]
+    return [(text, words, linked, marks[e], elements[e][2]) for text, words, linked, e in blocks]
 
 
 def main_text(page: str | None, tree: DecisionTree) -> str:

@@ -27,7 +27,9 @@ RARE = 64
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 24
 #: Windows a training step uses, and words scored at once.
-BATCH, BLOCK = 256, 1 << 15
+BATCH, BLOCK = 1024, 1 << 15
+#: Words that one copy of the network learns from; more words get more copies.
+SHARE = 2_000_000
 
 
 class Vocabulary:
@@ -99,7 +101,8 @@ class Guesser:
         for name, slope in slopes.items():
             self.slopes[name] += slope**2
             self.parts[name] -= rate * slope / np.sqrt(self.slopes[name])
-        order = np.argsort(inputs, axis=None, kind="stable")
+        # Numbers of 16 bits are sorted without comparing them.
+        order = np.argsort(inputs.astype(np.uint16), axis=None, kind="stable")
         placed = inputs.ravel()[order]
         starts = np.flatnonzero(np.concatenate(([True], placed[1:] != placed[:-1])))
         touched, slope = placed[starts], np.add.reduceat(into_hidden[order // len(AROUND)], starts)
@@ -141,14 +144,14 @@ def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners
     """Trains on every ``every``-th word of every text.
 
     ``learners`` tasks each train a copy on their share, reading it batch by
-    batch; the mean of their weights is the result.  Only the weights reach
-    the Spark driver.
+    batch; the mean of their weights is the result.  The weights are added up
+    on the executors, and only the sums reach the Spark driver.
     """
 
     def cut(ids, data):
         return ids, [vocabulary.number(word_hashes(text)).astype(np.int16).tobytes() for text in data]
 
-    target = pa.schema([("weights", pa.binary()), ("steps", pa.int64())])
+    target = pa.schema([("place", pa.int32()), ("weight", pa.float64()), ("steps", pa.int64())])
     gap = np.full(2, VOCABULARY, np.int16)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +171,15 @@ def train_guesser(texts: DataFrame, vocabulary: Vocabulary, every: int, learners
                 model.learn(np.stack([row[now + k] for k in (*AROUND, 0)], axis=1).astype(np.int64))
                 steps += 1
         if steps:
-            yield pa.record_batch([pa.array([model.flat().tobytes()]), pa.array([steps])], schema=target)
+            weights = model.flat().astype(float)
+            columns = [np.arange(len(weights), dtype=np.int32), weights * steps, np.full(len(weights), steps)]
+            yield pa.record_batch([pa.array(c) for c in columns], schema=target)
 
     cuts = map_columns(texts, "doc_id long, numbers binary", cut)
-    trained = cuts.repartition(learners, "doc_id").sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary, steps long")
-    total, steps = np.zeros(Guesser().flat().size), 0
-    # One row of fixed size for each learner.
-    for row in trained.collect():
-        total += np.frombuffer(row.weights, np.float32) * float(row.steps)
-        steps += row.steps
-    return Guesser().load(total / steps) if steps else Guesser()
+    trained = cuts.repartition(learners, "doc_id").sortWithinPartitions("doc_id").mapInArrow(learn, "place int, weight double, steps long")
+    # One row for each weight of the network, however many copies there are.
+    means = trained.groupBy("place").agg((F.sum("weight") / F.sum("steps")).alias("weight")).toPandas().sort_values("place")
+    return Guesser().load(means["weight"].to_numpy()) if len(means) else Guesser()
 
 
 def score_numbers(texts: DataFrame, vocabulary: Vocabulary, model: Guesser) -> DataFrame:
@@ -229,18 +231,22 @@ def share_numbers(uses: DataFrame, counts: DataFrame, shared: np.ndarray) -> Dat
     return map_columns(joined, "row long, share double", run).groupBy("row").agg(F.sum("share").alias("share"))
 
 
-def score_texts(docs: DataFrame, every: int = 1, learners: int = 12) -> DataFrame:
+def score_texts(docs: DataFrame, every: int = 1, learners: int | None = None) -> DataFrame:
     """doc_id, n_words, log_likelihood (summed over all words) and its mean a word, for every document.
 
     Words stand between ASCII white space, A-Z in lower case.  The vocabulary
     counts all texts, and the network learns from every word, or from every
-    ``every``-th of each text.  Each word has a probability of its own, however
-    rare it is.  Null and empty texts have no words, a sum of 0 and a null mean.
-    Other columns are ignored; repeated rows are kept.
+    ``every``-th of each text; ``learners`` copies of it share the work, by
+    default as many as the corpus needs.  Each word has a probability of its
+    own, however rare it is.  Ids are whole numbers.  Null and empty texts have
+    no words, a sum of 0 and a null mean.  Other columns are ignored; repeated
+    rows are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes(F.col("text")).alias("text"))
     counts = count_words(texts)
     vocabulary, shared = choose_vocabulary(counts)
+    if learners is None:
+        learners = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // (every * SHARE)
     scores = score_numbers(texts, vocabulary, train_guesser(texts, vocabulary, every, learners))
     shares = share_numbers(scores.where("word is not null").select("word", "row", "uses"), counts, shared)
     total = F.col("score") + F.coalesce("share", F.lit(0.0))
