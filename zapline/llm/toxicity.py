@@ -100,22 +100,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 400, clean_rows: int = 1200) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 400, clean_rows: int = 1200, longest: int = 100_000) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on) of every document.
 
     Learns from about ``toxic_rows`` toxic and ``clean_rows`` clean labelled
-    documents outside the held-out part; the bound keeps the training data
-    small enough for the Spark driver.  Scores depend on the text alone.  Null
+    documents of up to ``longest`` bytes outside the held-out part; the bounds
+    keep the training data small enough for the Spark driver.  A document with
+    both labels counts as toxic.  Scores depend on the text alone.  Null
     and empty texts, and all texts where no label exists, get a low score.
     Other columns are ignored, and so are labels without a document.
     """
     texts = docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
-    usable = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
+    usable = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = sample_by_key(usable.where("toxic = 1"), "toxic", "doc_id", toxic_rows).union(
         sample_by_key(usable.where("toxic = 0"), "toxic", "doc_id", clean_rows)
     )
-    # The sample's size is bounded by the two parameters.
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: r.doc_id)
+    # The sample's size is bounded by the three parameters.
+    short = texts.where(F.octet_length("text") <= longest)
+    rows = sorted(short.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: r.doc_id)
     tone, offset = train([bytes(r.text) for r in rows], np.array([r.toxic for r in rows], float))
 
     def run(ids, held, data):
