@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from zapline.operators.viewing import intervals_from_sequence
 from zapline.plans import duration, reach, schedule, sequences
+from zapline.plans.base import events_at
 
 PLANS = [
     reach.run_top_channels,
@@ -44,6 +46,12 @@ def test_slot_filter_reaches_scan(spark, data_root):
 
 
 def test_intervals_parse_the_log_once_and_sort_events_once(spark, data_root):
-    text = plan_text(sequences.run_viewing_intervals(spark, os.path.join(data_root, "sf0.001")))
-    assert "from_json" not in text and text.count("row_number") <= 1
-    assert text.count("Sort [box_id") + text.count("Sort [_slice") <= 4
+    folder = os.path.join(data_root, "sf0.001")
+    assert plan_text(events_at(spark, folder, dedupe=False)).count("from_json") == 1
+    # The plan of the step that follows the stored events, before its result is written.
+    text = plan_text(intervals_from_sequence(sequences.sequence_at(spark, folder)))
+    assert "from_json" not in text
+    # One window puts the events in order, the other a box's slices.
+    assert text.count("Window [") == 2
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text
