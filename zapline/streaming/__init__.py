@@ -1,11 +1,9 @@
 """Keeping the event table and the reports current as log files land.
 
 Streams read a landing folder of log files with the declared log schema.
-Copies of a landed line are removed by Structured Streaming's stateful
-deduplication on (source_file, line_no), whose state lives in the query's
-checkpoint, so a restart neither loses nor repeats a line.  Sinks run in
-``foreachBatch`` and are idempotent per micro-batch: every batch writes its
-own folder, or a new version of a keyed table derived from the last version
-committed before it, so a batch replayed after a failure rewrites the same
-output.
+Sinks run in ``foreachBatch`` and only append: every batch writes its own
+folder, so a batch replayed after a failure overwrites its earlier attempt.
+Current rows are derived when a table is read.  Copies of a landed line are
+found in a record of line ranges per file, so a restart neither loses nor
+repeats a line, and no stream keeps state that grows with the log.
 """
