@@ -1,12 +1,15 @@
 """Estimates against exact answers computed by DuckDB over the same tables."""
 
+import collections
+import datetime
 import math
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from zapline.plans import duration, reach
+from zapline.plans import duration, reach, summaries
 from zapline.plans.sql import CLASSIFIED_LINES_CTE, INTERVALS_CTE, with_ctes
 
 TABLES = ["stb_log", "channel_info", "day_part_slots", "subscriber_cells"]
@@ -77,3 +80,35 @@ def test_approx_quantiles_are_near_ranks(spark, folder, duck):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_cumulative_reach_from_stored_summaries(spark, folder, duck):
+    first_tunes = with_ctes(
+        CLASSIFIED_LINES_CTE,
+        """segments AS (
+  SELECT try_cast(row_key AS BIGINT) AS box_id, arg_max(value, version) AS family_group
+  FROM subscriber_cells WHERE family = 'info' AND qualifier = 'family_group' GROUP BY row_key
+)""",
+        body="""SELECT family_group, channel_number, box_id, min("timestamp" // 86400000)
+FROM tunes JOIN segments USING (box_id)
+WHERE channel_number IN (SELECT number FROM channel_info) AND "timestamp" BETWEEN 1709510400000 AND 1711929599999
+GROUP BY ALL""",
+    )
+    exact = collections.Counter()
+    for group, number, _, day in duck.execute(first_tunes).fetchall():
+        for later in range(day, 19_813 + 1):
+            exact[group, number, str(datetime.date(1970, 1, 1) + datetime.timedelta(days=later))] += 1
+    rows = summaries.run_cumulative_reach(spark, folder).collect()
+    got = {(r.family_group, r.number, r.date): r.boxes_est for r in rows}
+    assert len(rows) == len(got) and set(got) == set(exact) and got
+    assert all(within(got[k], exact[k], 0.05) for k in exact)
+
+
+def test_summaries_combine_over_any_columns(spark):
+    # Made-up sketches: 3,000 boxes a day, of which half were there the day before.
+    boxes = spark.range(6000).selectExpr("id AS box", "explode(sequence(int(id div 1500), int(id div 1500) + 1)) AS day")
+    daily = boxes.groupBy("day").agg(F.hll_sketch_agg("box", summaries.SKETCH_BITS).alias("boxes"))
+    (total,) = summaries.combined_reach(daily, []).collect()
+    assert within(total.boxes_est, 6000)
+    per_day = {r.day: r.boxes_est for r in summaries.combined_reach(daily, ["day"]).collect()}
+    assert within(per_day[0], 1500) and within(per_day[2], 3000) and len(per_day) == 5
