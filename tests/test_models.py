@@ -96,3 +96,13 @@ def test_taste_clusters_separate_planted_groups(spark):
     for r in out:
         segments.setdefault(r.box_id % 2, set()).add(r.segment)
     assert len(segments[0]) == 1 and len(segments[1]) == 1 and segments[0] != segments[1]
+
+
+def test_boxes_that_only_pass_through_channels_have_no_shares(spark):
+    """Two events in the same millisecond make an interval of no length."""
+    events, channels, cells = _planted(spark, boxes=40)
+    events = events.unionByName(_events(spark, [(1000, 1, T0), (1000, 2, T0)]).withColumn("source_file", F.lit("g")))
+    assert 1000 not in {r.box_id for r in box_taste_clusters(viewing_intervals(events), channels, k=2).collect()}
+    seq = box_sequence_of(events)
+    predicted = predict_client_type(seq, viewing_intervals(events), channels, cells).where("box_id = 1000").first()
+    assert predicted.role == "unlabelled" and predicted.predicted in {"sporty", "newsy"}
