@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import MS_PER_MINUTE, US_PER_MS
 from ..operators.rangejoin import spans_over_slots, valid_slots
+from ..session import stored
 from .base import intervals_at, tables
 from .schedule import interval_slot_watches
 from .sql import CLASSIFIED_LINES_CTE, INTERVALS_CTE, with_ctes
@@ -152,6 +153,8 @@ def audience_flow(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("channel_number").orderBy("start_timestamp", "end_timestamp", "row")
     airings = programme_airings(slots)
+    # Read for the audiences and again for what new viewers watched before.
+    intervals = stored(intervals.select("box_id", "channel_number", "start_ms", "duration_ms"), "intervals")
     before = F.struct("row", "start_timestamp", "end_timestamp")
     linked = airings.select("*", F.lag(before).over(order).alias("previous"), F.lead("row").over(order).alias("next_row"))
     watched = interval_slot_watches(intervals, airings).distinct()
@@ -166,8 +169,11 @@ def audience_flow(intervals: DataFrame, slots: DataFrame) -> DataFrame:
             )
         ),
     )
-    moves = sides.where(F.col("airing").isNotNull()).groupBy("airing", "box_id").agg(
-        F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("then")
+    moves = stored(
+        sides.where(F.col("airing").isNotNull()).groupBy("airing", "box_id").agg(
+            F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("then")
+        ),
+        "moves",
     )
     # A new viewer did not watch this channel then, so any viewing in that time was elsewhere.
     fresh = moves.where(F.col("now") & ~F.col("then")).join(
