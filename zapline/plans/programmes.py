@@ -222,9 +222,12 @@ def on_air(slots: DataFrame) -> DataFrame:
 
 def viewing_by_box_and_title(intervals: DataFrame, slots: DataFrame) -> DataFrame:
     """(box_id, title, type, viewing_us, airings): viewing time, each moment credited to the one slot on air."""
-    credited = spans_over_slots(viewing_spans(intervals), on_air(slots), "span_start", "span_end", "span_channel")
+    stretches = stored(on_air(slots), "on-air")
+    credited = spans_over_slots(viewing_spans(intervals), stretches, "span_start", "span_end", "span_channel")
+    # Both sums below find their rows together after this one shuffle.
+    credited = credited.select("box_id", "title", "type", "row", _viewed_us().alias("us")).repartition("box_id", "title")
     # Summed per slot first: a slot interrupted by adverts is one airing.
-    per_slot = credited.groupBy("box_id", "title", "type", "row").agg(F.sum(_viewed_us()).alias("us"))
+    per_slot = credited.groupBy("box_id", "title", "type", "row").agg(F.sum("us").alias("us"))
     return per_slot.groupBy("box_id", "title", "type").agg(F.sum("us").alias("viewing_us"), F.count(F.lit(1)).alias("airings"))
 
 
