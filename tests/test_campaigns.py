@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from zapline.operators.viewed_time import viewed_time
 from zapline.plans import campaigns
 from zapline.plans.base import intervals_at, tables
 from zapline.plans.schedule import interval_slot_watches
+from zapline.session import checkpoint_dir
 
 INTERVALS = "box_id long, channel_number long, start_ms long, duration_ms long"
 SLOTS = "row long, channel_number long, start_timestamp long, end_timestamp long, title string"
@@ -43,3 +46,13 @@ def test_viewed_time_across_slices_and_extreme_clocks(spark):
     for row, channel, start, end, _ in slots:
         seen = [(c, max(0, min((s + d) * 1000, end) - max(s * 1000, start))) for _, c, s, d in spans]
         assert got[row] == (sum(us for c, us in seen if c == channel and c is not None), sum(us for _, us in seen))
+
+
+def test_edges_that_cancel_out_are_not_stored(spark):
+    tables = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(tables.glob("edges-*"))
+    spans = spark.createDataFrame([(1, 1, 0, 10), (1, 2, 10, 10)], INTERVALS)
+    viewed_time(spans, spark.createDataFrame([(1, 1, 0, 5000, "a")], SLOTS))
+    (edges,) = set(tables.glob("edges-*")) - before
+    # Two for each channel; for all channels together, the change at 10 leaves nothing.
+    assert spark.read.parquet(str(edges)).count() == 6

@@ -5,7 +5,8 @@ less those ended, minus the sum of the begun starts less the ended ends.  Both
 sums are running sums over interval edges, so the viewing inside a span is a
 difference of two lookups, however many boxes were watching.  Edges are first
 counted per channel and millisecond, then summed per slice of time, so no task
-holds more than the milliseconds of one slice.
+holds more than the milliseconds of one slice.  Edges that cancel out are dropped:
+a box that changes channel ends one interval and begins the next at the same time.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def viewed_time(intervals: DataFrame, slots: DataFrame, slice_ms: int = MS_PER_H
     scope = ["every", "channel_number", "slice"]
     counted = stored(
         _per_scope(edges).where(known).groupBy("every", "channel_number", "ms").agg(F.sum("step").alias("step"))
-        .withColumn("slice", floor_div(F.col("ms"), slice_ms)),
+        .where(F.col("step") != 0).withColumn("slice", floor_div(F.col("ms"), slice_ms)),
         "edges",
     )
     moments = slots.select(
