@@ -1,6 +1,7 @@
 """The run-all entry point over the hand-checked fixture, read back as text."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from tests import fixtures as fx
 from zapline.plans import reach, reports
 from zapline.plans.reports import RESULT_FOLDERS, run_all
+from zapline.session import checkpoint_dir
 from zapline.sources.tables import read_text_log
 
 
@@ -83,3 +85,10 @@ def test_each_report_leaves_its_results_folder(spark, written, monkeypatch, tmp_
     monkeypatch.setattr(reports, "scratch_dir", lambda spark, kind: str(tmp_path / kind))
     rows = getattr(reports, f"run_{name}")(spark, written[0])
     assert spark.read.text(str(tmp_path / "results" / RESULT_FOLDERS[name])).count() == rows.count() > 0
+
+
+def test_run_all_stores_events_once(spark, written, tmp_path):
+    shared = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("events-*"))
+    run_all(spark, written[0], str(tmp_path / "results"), str(tmp_path / "work"))
+    assert set(shared.glob("events-*")) == before

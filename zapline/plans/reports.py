@@ -91,7 +91,7 @@ def run_all(spark: SparkSession, tables_folder: str, results_folder: str, work_f
     write_ingest(t.log(), events_path, quarantine_path)
     events = spark.read.parquet(events_path)
     intervals_path = _join(work_folder, "intervals")
-    viewing_intervals(events).write.mode("errorifexists").parquet(intervals_path)
+    viewing_intervals(events, copies=False).write.mode("errorifexists").parquet(intervals_path)
     intervals = spark.read.parquet(intervals_path)
     written = {}
     for name, build in classic_reports(events, lambda: intervals, t).items():
