@@ -7,6 +7,7 @@ from zapline.operators.ingest import accepted_events
 from zapline.operators.timeline import box_sequence
 from zapline.operators.viewing import viewing_intervals
 from zapline.plans.programmes import audience_flow, viewing_by_box_and_title
+from zapline.plans.sequences import viewing_sessions
 
 
 @pytest.fixture
@@ -38,3 +39,8 @@ def test_viewing_by_title_is_shuffled_once_for_both_sums(spark, plan_of):
     plan = plan_of(viewing)
     assert "hashpartitioning(box_id" in plan and ", title#" in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(box_id" in line and ", type#" in line]
+
+
+def test_sessions_within_a_slice_are_not_grouped_again(spark, plan_of):
+    plan = plan_of(viewing_sessions(accepted_events(log_frame(spark), dedupe=False)))
+    assert "Scan parquet" in plan.split("Aggregate", 1)[0]
